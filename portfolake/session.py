@@ -8,6 +8,7 @@ time, and no web UI.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -49,9 +51,15 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # A single-machine session has no shared folder to name; give it a private one.
+        root = tempfile.mkdtemp(prefix="portfolake-")
+        spark.sparkContext.setCheckpointDir(root)
+        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        root = jdir.get() if jdir.isDefined() else root
     return root.rstrip("/")
 
 
