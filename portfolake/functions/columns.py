@@ -98,6 +98,22 @@ def execution_ts(col: str = "execution_time") -> Column:
     )
 
 
+def execution_wall_clock(col: str = "execution_time") -> Column:
+    """execution_time as a ``timestamp_ntz`` holding the written (UTC) wall clock.
+
+    Parsing and casting both use the session time zone, so the round trip
+    returns exactly the written date and time, comparable with other UTC
+    ``timestamp_ntz`` columns such as ``landed_at``.
+    """
+    return execution_ts(col).cast("timestamp_ntz")
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """end - start in hours, as a double, for two ``timestamp_ntz`` values."""
+    micros = F.timestamp_diff("MICROSECOND", start, end)
+    return micros.cast("double") / F.lit(3_600_000_000.0)
+
+
 def trade_date(col: str = "execution_time") -> Column:
     return F.substring(F.col(col), 1, 10)
 
@@ -105,7 +121,7 @@ def trade_date(col: str = "execution_time") -> Column:
 def compact_date_as_date(col: str = "date") -> Column:
     """A ``yyyyMMdd`` text as a date when it is exactly that form and a real calendar day."""
     c = F.col(col)
-    parsed = F.try_to_date(c, F.lit("yyyyMMdd"))
+    parsed = F.try_to_date(c, "yyyyMMdd")
     return F.when(
         c.rlike(r"^\d{8}$") & (F.date_format(parsed, "yyyyMMdd") == c), parsed
     )
@@ -114,7 +130,7 @@ def compact_date_as_date(col: str = "date") -> Column:
 def iso_date_as_date(col: str = "date") -> Column:
     """A ``yyyy-MM-dd`` text as a date when it is exactly that form and a real calendar day."""
     c = F.col(col)
-    parsed = F.try_to_date(c, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(c, "yyyy-MM-dd")
     return F.when(
         c.rlike(r"^\d{4}-\d{2}-\d{2}$") & (F.date_format(parsed, "yyyy-MM-dd") == c), parsed
     )

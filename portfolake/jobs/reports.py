@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from portfolake.jobs.common import stored_tables
 from portfolake.plans import portfolio as pf
+from portfolake.plans import rollups
 
 
 def portfolio_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,3 +72,53 @@ def unpriced_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return pf.with_instrument_attrs(m, s.instruments, "instrument_type").select(
         "customer_id", "instrument_id", "instrument_type", "current_qty"
     )
+
+
+def _performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = stored_tables(spark, source_dir)
+    return pf.portfolio_performance(s.trades, s.prices, s.instruments, ordered=False)
+
+
+def customer_portfolio_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole-portfolio totals per customer across instrument types."""
+    return rollups.customer_portfolio_summary(_performance(spark, source_dir))
+
+
+def performance_by_sector(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept positions rolled up by instrument sector."""
+    s = stored_tables(spark, source_dir)
+    return rollups.performance_by_attribute(pf.valued_positions(s.trades, s.prices), s.instruments, "sector_name")
+
+
+def performance_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kept positions rolled up by instrument country."""
+    s = stored_tables(spark, source_dir)
+    return rollups.performance_by_attribute(pf.valued_positions(s.trades, s.prices), s.instruments, "country_name")
+
+
+def performance_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Performance per customer and type, per type, and in total."""
+    return rollups.performance_rollup(_performance(spark, source_dir))
+
+
+def currency_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Portfolio value per preferred currency, in source amounts and converted."""
+    s = stored_tables(spark, source_dir)
+    perf = pf.portfolio_performance(s.trades, s.prices, s.instruments, ordered=False)
+    return rollups.currency_exposure(pf.portfolio_in_currency(perf, s.prefixes, s.currencies, ordered=False))
+
+
+def top_customers_by_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred customers with the highest current portfolio value."""
+    return rollups.top_customers_by_value(_performance(spark, source_dir))
+
+
+def customer_type_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each instrument type in every customer's current value."""
+    return rollups.customer_type_mix(_performance(spark, source_dir))
+
+
+def portfolio_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest position share and Herfindahl index per customer."""
+    s = stored_tables(spark, source_dir)
+    return rollups.portfolio_concentration(pf.valued_positions(s.trades, s.prices))
