@@ -243,3 +243,56 @@ def portfolio_drawdown(daily_values: DataFrame) -> DataFrame:
     return trough.join(peak_day, "customer_id").select(
         "customer_id", "max_drawdown", "peak_date", "trough_date", "peak_value"
     )
+
+
+def customer_sessions(trades: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of a customer's trades with at most ``gap_minutes`` between neighbours.
+
+    Windows are partitioned by customer and day, so one very active customer
+    is spread over many tasks.  Only per-day summaries (one row per customer
+    and active day) are ordered per customer, to carry the previous day's last
+    trade and last session start across midnight.
+    """
+    from portfolake.functions.columns import execution_wall_clock
+
+    gap = gap_minutes * 60_000_000
+    amount = F.when(
+        (F.col("direction") == "BUY") | (F.col("direction") == "SELL"),
+        F.col("execution_size") * F.col("execution_price"),
+    ).otherwise(F.lit(0))
+    t = (
+        trades.filter(well_formed_execution_time())
+        .withColumn("ts", execution_wall_clock())
+        .filter(F.col("ts").isNotNull())
+        .withColumn("day", F.to_date("ts"))
+        .withColumn("_amount", amount)
+    )
+    w_day = Window.partitionBy("customer_id", "day").orderBy("ts")
+    t = t.withColumn("_prev", F.lag("ts").over(w_day))
+    w_cust = Window.partitionBy("customer_id").orderBy("day")
+    days = t.groupBy("customer_id", "day").agg(F.max("ts").alias("_last"))
+    days = days.withColumn("_prev_last", F.lag("_last").over(w_cust))
+    t = t.join(days.select("customer_id", "day", "_prev_last"), ["customer_id", "day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
+    starts = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("ts")) > gap)
+    t = t.withColumn("_start", F.when(starts, F.col("ts")))
+    t = t.withColumn(
+        "_start_in_day", F.max("_start").over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    day_starts = t.groupBy("customer_id", "day").agg(F.max("_start").alias("_day_start"))
+    day_starts = day_starts.withColumn(
+        "_carried", F.max("_day_start").over(w_cust.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    t = t.join(day_starts.select("customer_id", "day", "_carried"), ["customer_id", "day"])
+    t = t.withColumn("session_start", F.coalesce(F.col("_start_in_day"), F.col("_carried")))
+    return t.groupBy("customer_id", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("_amount").cast(AMOUNT_SUM).alias("turnover"),
+    ).select(
+        "customer_id",
+        F.col("session_start").cast("timestamp").alias("session_start"),
+        F.col("session_end").cast("timestamp").alias("session_end"),
+        "n_trades",
+        "turnover",
+    )

@@ -108,8 +108,19 @@ PREFIXES = TableSpec(
     max_length={"last_digit": 1, "currency": 5},
 )
 
+# Stored trades with the landing they came from, written next to ``trades``
+# by streaming ingest for consumers that judge lateness.
+TRADE_LANDINGS = TableSpec(
+    name="trade_landings",
+    schema=T.StructType(
+        [*TRADES.schema.fields, T.StructField("source_file", T.StringType()),
+         T.StructField("line_no", T.LongType()), T.StructField("landed_at", T.TimestampNTZType())]
+    ),
+    key=TRADES.key,
+)
+
 STORED_TABLES: dict[str, TableSpec] = {
-    s.name: s for s in (INSTRUMENTS, PRICES, TRADES, CURRENCIES, PREFIXES)
+    s.name: s for s in (INSTRUMENTS, PRICES, TRADES, CURRENCIES, PREFIXES, TRADE_LANDINGS)
 }
 
 # Arrival order of each landed input: the first row of a key in this order is
