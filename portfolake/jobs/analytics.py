@@ -43,3 +43,26 @@ def stratified_trade_sample(spark: SparkSession, source_dir: str) -> DataFrame:
     """A reproducible one percent sample of stored trades, independent within every type."""
     s = stored_tables(spark, source_dir)
     return sketches.stratified_sample(s.trades, s.instruments)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """K-means behavioural segments of customers from their trading features."""
+    from portfolake.plans import behaviour
+
+    s = stored_tables(spark, source_dir)
+    return behaviour.customer_segments(s.trades, s.instruments)
+
+
+def trade_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stored trade scored for unusual size, price and hour, with a review flag."""
+    from portfolake.plans import behaviour
+
+    return behaviour.trade_anomaly_flags(stored_tables(spark, source_dir).trades)
+
+
+def time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly time-weighted return per customer, neutral to the timing of flows."""
+    from portfolake.plans import timeseries
+
+    s = stored_tables(spark, source_dir)
+    return timeseries.time_weighted_return(s.trades, s.prices)

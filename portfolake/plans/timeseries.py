@@ -296,3 +296,52 @@ def customer_sessions(trades: DataFrame, gap_minutes: int = 30) -> DataFrame:
         "n_trades",
         "turnover",
     )
+
+
+def time_weighted_return(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Monthly time-weighted return per customer.
+
+    Between consecutive price days the sub-period return is
+    ``(value_today - net_flow) / value_before - 1``, where the net flow is what
+    the customer paid for buys minus what sells brought in since the previous
+    price day (flows on days without prices count on the next price day).
+    Sub-periods whose opening value is not positive are skipped.  Months chain
+    their sub-period returns: ``exp(sum(log(1 + r))) - 1``.  Positions and
+    values are those of ``daily_portfolio_value`` (oversold pairs left out).
+    """
+    values = daily_portfolio_value(trades, prices).withColumn("day", F.to_date("date", "yyyyMMdd"))
+    kept = trades.join(
+        oversold_pairs(trade_totals(trades)).select("customer_id", "instrument_id"),
+        ["customer_id", "instrument_id"],
+        "left_anti",
+    ).filter(well_formed_execution_time())
+    amount = F.col("execution_size") * F.col("execution_price")
+    flow = F.when(F.col("direction") == "BUY", amount).when(F.col("direction") == "SELL", -amount).otherwise(F.lit(0))
+    flows = kept.groupBy(
+        "customer_id", F.try_to_date(F.substring("execution_time", 1, 10), "yyyy-MM-dd").alias("trade_day")
+    ).agg(F.sum(flow).alias("_flow"))
+    calendar = dated_prices(prices).select("day").distinct()
+    w = Window.orderBy("day")
+    # The calendar holds one row per price day of the span, so a global order is small.
+    buckets = calendar.withColumn("_from", F.coalesce(F.date_add(F.lag("day").over(w), 1), F.col("day")))
+    buckets = _expand_days(buckets, "_from", "day", "trade_day").select("trade_day", "day")
+    flows = flows.join(F.broadcast(buckets), "trade_day").groupBy("customer_id", "day").agg(
+        F.sum("_flow").alias("_flow")
+    )
+    wc = Window.partitionBy("customer_id").orderBy("day")
+    v = values.join(flows, ["customer_id", "day"], "left").withColumn(
+        "_prev", F.lag("market_value").over(wc)
+    )
+    r = (
+        (F.col("market_value") - F.coalesce(F.col("_flow"), F.lit(0))).cast("double")
+        / F.col("_prev").cast("double")
+        - F.lit(1.0)
+    )
+    v = v.withColumn("_r", F.when(F.col("_prev") > 0, r)).withColumn("month", F.date_format("day", "yyyy-MM"))
+    valid = v.filter(F.col("_r") > -1.0)
+    return valid.groupBy("customer_id", "month").agg(
+        (F.exp(F.sum(F.log1p("_r"))) - F.lit(1.0)).alias("twr"),
+        F.count(F.lit(1)).alias("n_periods"),
+        F.min_by("_prev", "day").cast(AMOUNT_SUM).alias("start_value"),
+        F.max_by("market_value", "day").alias("end_value"),
+    )
