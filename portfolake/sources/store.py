@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 from portfolake.schemas import STORED_TABLES, TableSpec
 
 BATCH_COLUMN = "batch"
-CREATED_BATCH = "000000-created"
 
 
 class TableStore:
@@ -53,19 +52,22 @@ class TableStore:
         return self._exists(self.table_path(name))
 
     def create_missing(self, names: list[str] | None = None) -> list[str]:
-        """Creates the tables that do not exist yet, leaving existing ones alone."""
+        """Creates the tables that do not exist yet, leaving existing ones alone.
+
+        A table is its folder; with no batch published it reads as empty.
+        """
         created = []
         for name in names or list(self.specs):
             if not self.exists(name):
-                empty = self.spark.createDataFrame([], self.specs[name].schema)
-                self.commit(name, empty, CREATED_BATCH)
+                fs, p = self._fs(self.table_path(name))
+                fs.mkdirs(p)
                 created.append(name)
         return created
 
     def read(self, name: str) -> DataFrame:
         spec = self.specs[name]
         path = self.table_path(name)
-        if not self.exists(name):
+        if not self.committed_batches(name):
             return self.spark.createDataFrame([], spec.schema)
         schema = T.StructType([*spec.schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
         df = (
