@@ -140,16 +140,16 @@ def portfolio_performance(
 def preferred_currencies(customers: DataFrame, prefixes: DataFrame, rates: DataFrame) -> DataFrame:
     """Each customer joined to every prefixes row of its last digit, with the newest rate.
 
-    ``prefixes`` is a hand-kept lookup and ``rates`` has one row per currency;
-    both are broadcast after a size check.
+    ``prefixes`` is a hand-kept lookup, broadcast after a row-count check.  The
+    newest rates (one row per currency) come out of their own shuffle stage,
+    whose measured size lets adaptive execution broadcast them; counting them
+    up front would parse every payload body twice.
     """
     lookup = broadcast_if_small(
         prefixes.select("last_digit", F.col("currency").alias("fav_currency"))
     )
-    latest = broadcast_if_small(
-        latest_rates(rates).select(
-            F.col("currency").alias("fav_currency"), F.col("latest_price").alias("latest_rate")
-        )
+    latest = latest_rates(rates).select(
+        F.col("currency").alias("fav_currency"), F.col("latest_price").alias("latest_rate")
     )
     return (
         customers.withColumn("last_digit", last_digit("customer_id"))
