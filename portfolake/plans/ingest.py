@@ -167,9 +167,19 @@ def load_trades_incremental(
     return published
 
 
+def _label_time(label: str) -> str:
+    """``LyyyyMMddHHmmssffffff`` back to ``yyyy-MM-dd HH:mm:ss.ffffff``."""
+    t = label[1:]
+    return f"{t[0:4]}-{t[4:6]}-{t[6:8]} {t[8:10]}:{t[10:12]}:{t[12:14]}.{t[14:20]}"
+
+
 def stage_landings(store: TableStore, landed: DataFrame, group: list[str]) -> str:
     """Plans a group of landings against the current store and stages one batch per landing."""
-    batch = landed.withColumn("_landing", landing_label_col()).filter(F.col("_landing").isin(group))
+    # A range on landed_at first: a plain column bound the Parquet scan can prune on.
+    lo = F.lit(_label_time(min(group))).cast("timestamp_ntz")
+    hi = F.lit(_label_time(max(group))).cast("timestamp_ntz")
+    in_range = (F.col("landed_at") >= lo) & (F.col("landed_at") <= hi)
+    batch = landed.filter(in_range).withColumn("_landing", landing_label_col()).filter(F.col("_landing").isin(group))
     validated = loads.validate_trades(batch, store.read("instruments"))
     store.write_rejects(
         "trades", loads.rejects(validated, "trades"), f"{group[0]}-{uuid.uuid4().hex[:6]}"
