@@ -132,29 +132,37 @@ def restart_trade_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("trades")
 
 
-# -- rejects and audits (no store needed) ------------------------------------------
+# -- rejects and audits ------------------------------------------------------------
+
+
+def _written_rejects(spark: SparkSession, table: str, rejects: DataFrame) -> DataFrame:
+    """Writes the rejects table of a new store and returns what it holds."""
+    store = new_store(spark, f"quarantine-{table}")
+    store.write_rejects(table, rejects, "quarantine")
+    return store.read_rejects(table).select(*rejects.columns)
 
 
 def quarantine_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trades failing validation, as delivered, with every failing check."""
     validated = loads.validate_trades(landed(spark, source_dir, "trades"), stored_instruments(spark, source_dir))
-    return loads.rejects(validated, "trades")
+    return _written_rejects(spark, "trades", loads.rejects(validated, "trades"))
 
 
 def quarantine_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Price rows failing validation, as delivered, with every failing check."""
     validated = loads.validate_prices(landed(spark, source_dir, "prices"), stored_instruments(spark, source_dir))
-    return loads.rejects(validated, "prices")
+    return _written_rejects(spark, "prices", loads.rejects(validated, "prices"))
 
 
 def quarantine_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Instrument master rows without an instrument id."""
-    return loads.rejects(loads.validate_instruments(landed(spark, source_dir, "instruments")), "instruments")
+    validated = loads.validate_instruments(landed(spark, source_dir, "instruments"))
+    return _written_rejects(spark, "instruments", loads.rejects(validated, "instruments"))
 
 
 def quarantine_fx_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unusable payloads and rejected in-range rate entries, one reason each."""
-    return fx.fx_rejects(landed(spark, source_dir, "fx_payloads"))
+    return _written_rejects(spark, "currencies", fx.fx_rejects(landed(spark, source_dir, "fx_payloads")))
 
 
 def flatten_fx(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,11 +180,15 @@ def insert_trades(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def insert_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rates that payloads requested from July on add to the rates stored before."""
+    """Appends the new rates of payloads requested from July on to the stored ones, and returns what was appended."""
+    store = new_store(spark, "insert-currencies")
+    store.create_missing(["currencies"])
     candidates = fx.rate_candidates(landed(spark, source_dir, "fx_payloads"))
     cut = F.to_timestamp(F.lit(FIRST_HALF_END))
-    existing = fx.stored_rates(candidates.filter(F.col("requested_at") < cut))
-    return fx.stored_rates(candidates.filter(F.col("requested_at") >= cut), existing)
+    store.commit("currencies", fx.stored_rates(candidates.filter(F.col("requested_at") < cut)), "first-half")
+    later = candidates.filter(F.col("requested_at") >= cut)
+    store.commit("currencies", fx.stored_rates(later, store.read("currencies")), "top-up")
+    return store.read("currencies", "top-up")
 
 
 def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolake.jobs.loads import _store_with_instruments, new_store
-from portfolake.plans import timeseries
+from portfolake.sources.landed import landed_path
 from portfolake.streaming import pipelines as sp
 
 
 def _ingested_trades(spark: SparkSession, source_dir: str, label: str):
     store = _store_with_instruments(spark, source_dir, label)
-    sp.ingest_trades(spark, source_dir, store, f"{store.root}/_checkpoints/ingest", "trades.parquet")
+    sp.ingest_trades(spark, landed_path(source_dir, "trades"), store, f"{store.root}/_checkpoints/ingest")
     return store
 
 
@@ -70,7 +70,7 @@ def stream_customer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest stored price per instrument, maintained as price files are ingested."""
     store = _store_with_instruments(spark, source_dir, "stream-prices")
-    sp.ingest_prices(spark, source_dir, store, f"{store.root}/_checkpoints/ingest", "prices.parquet")
+    sp.ingest_prices(spark, landed_path(source_dir, "prices"), store, f"{store.root}/_checkpoints/ingest")
     snaps = f"{store.root}/_results/latest"
     sp.latest_prices_stream(store, f"{store.root}/_checkpoints/latest", snaps)
     return sp.read_snapshot(spark, snaps)
@@ -79,8 +79,6 @@ def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_fx_rate_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored rates after streaming ingest of the rate payloads."""
     store = new_store(spark, "stream-fx")
-    sp.ingest_fx(spark, source_dir, store, f"{store.root}/_checkpoints/ingest", "fx_payloads.parquet")
+    sp.ingest_fx(spark, landed_path(source_dir, "fx_payloads"), store, f"{store.root}/_checkpoints/ingest")
     return store.read("currencies")
 
-
-__all__ = ["timeseries"]

@@ -61,16 +61,15 @@ def daily_active_customers(trades: DataFrame) -> DataFrame:
 
 
 def monthly_customer_turnover(trades: DataFrame, year: str = "2020") -> DataFrame:
-    """One column per calendar month of ``year`` (conditional sums, no pivot pass)."""
-    d = dated_trades(trades).withColumn(
-        "_month", F.when(F.substring("trade_date", 1, 4) == year, F.substring("trade_date", 6, 2))
-    )
+    """One column per calendar month of ``year`` for the customers that traded in it."""
+    in_span = dated_trades(trades).filter(F.substring("trade_date", 1, 4) == year)
+    d = in_span.withColumn("_month", F.substring("trade_date", 6, 2))
     amount = side_amount(is_buy() | is_sell(), notional())
     months = [
         amount_sum(F.when(F.col("_month") == m, amount).otherwise(F.lit(0))).alias(f"m{m}")
         for m in MONTHS
     ]
-    in_year = amount_sum(F.when(F.col("_month").isNotNull(), amount).otherwise(F.lit(0)))
+    in_year = amount_sum(amount)
     return d.groupBy("customer_id").agg(*months, in_year.alias("total"))
 
 

@@ -306,7 +306,7 @@ def time_weighted_return(trades: DataFrame, prices: DataFrame) -> DataFrame:
     the customer paid for buys minus what sells brought in since the previous
     price day (flows on days without prices count on the next price day).
     Sub-periods whose opening value is not positive are skipped.  Months chain
-    their sub-period returns: ``exp(sum(log(1 + r))) - 1``.  Positions and
+    the growth factors ``1 + r`` exactly, signs and total losses included.  Positions and
     values are those of ``daily_portfolio_value`` (oversold pairs left out).
     """
     values = daily_portfolio_value(trades, prices).withColumn("day", F.to_date("date", "yyyyMMdd"))
@@ -338,9 +338,10 @@ def time_weighted_return(trades: DataFrame, prices: DataFrame) -> DataFrame:
         - F.lit(1.0)
     )
     v = v.withColumn("_r", F.when(F.col("_prev") > 0, r)).withColumn("month", F.date_format("day", "yyyy-MM"))
-    valid = v.filter(F.col("_r") > -1.0)
+    valid = v.filter(F.col("_r").isNotNull())
+    growth = F.lit(1.0) + F.col("_r")
     return valid.groupBy("customer_id", "month").agg(
-        (F.exp(F.sum(F.log1p("_r"))) - F.lit(1.0)).alias("twr"),
+        (F.product(growth) - F.lit(1.0)).alias("twr"),
         F.count(F.lit(1)).alias("n_periods"),
         F.min_by("_prev", "day").cast(AMOUNT_SUM).alias("start_value"),
         F.max_by("market_value", "day").alias("end_value"),

@@ -64,7 +64,8 @@ class TableStore:
                 created.append(name)
         return created
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, label: str = "*") -> DataFrame:
+        """The stored rows of a table, or those of one batch."""
         spec = self.specs[name]
         path = self.table_path(name)
         if not self.committed_batches(name):
@@ -73,7 +74,7 @@ class TableStore:
         df = (
             self.spark.read.schema(schema)
             .option("basePath", path)
-            .parquet(f"{path}/{BATCH_COLUMN}=*")
+            .parquet(f"{path}/{BATCH_COLUMN}={label}")
         )
         return df.select(*spec.columns)
 
@@ -135,10 +136,15 @@ class TableStore:
         return self.commit(name, self.spark.createDataFrame([], self.specs[name].schema), label)
 
     def write_rejects(self, name: str, df: DataFrame, label: str) -> str:
-        """Writes a rejects table for one load run (never read back by loads)."""
+        """Writes the rejects of one load run, staged and published like a batch."""
         path = f"{self.root}/_rejects/{name}/{BATCH_COLUMN}={label}"
         if not self._exists(path):
-            df.write.mode("errorifexists").parquet(path)
+            staging = f"{self.root}/_rejects/{name}/_staging/{label}-{uuid.uuid4().hex[:12]}"
+            df.write.mode("errorifexists").parquet(staging)
+            fs, src = self._fs(staging)
+            _, dst = self._fs(path)
+            if not fs.rename(src, dst):
+                raise RuntimeError(f"could not publish {staging} as {path}")
         return path
 
     def read_rejects(self, name: str) -> DataFrame | None:

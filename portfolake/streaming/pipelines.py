@@ -7,6 +7,8 @@ so a re-send weeks later is still skipped) and publish the batch into the
 ``TableStore`` under a label derived from the micro-batch id.  A replayed
 micro-batch after a restart finds its label already published and writes
 nothing, so the store is exactly-once together with the stream checkpoint.
+The label also holds the stream's own id, which its checkpoint keeps, so
+several streams can fill one store.
 
 Downstream streams read the stored table itself as a file stream (each
 published batch folder is new input), so they see exactly the stored rows:
@@ -46,6 +48,12 @@ def epoch_label(epoch_id: int) -> str:
     return f"E{epoch_id:012d}"
 
 
+def batch_label(spark: SparkSession, checkpoint: str, epoch_id: int) -> str:
+    """Names a micro-batch of the stream that owns ``checkpoint``; only a replay gets the same name."""
+    stream_id = spark.read.json(f"{checkpoint}/metadata").first()["id"]
+    return f"{stream_id}-{epoch_label(epoch_id)}"
+
+
 def _run(writer, checkpoint: str):
     """Runs a stream over everything available now and waits for it to finish."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -53,15 +61,16 @@ def _run(writer, checkpoint: str):
     return q
 
 
-def _landed_stream(
-    spark: SparkSession, landed_dir: str, file_glob: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """New Parquet files of one feed in a landing folder, in arrival order."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(landed_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def _landed_stream(spark: SparkSession, landed: str, files_per_batch: int | None = None) -> DataFrame:
+    """New Parquet files of one feed, in arrival order; ``landed`` is a folder of files or one file."""
+    reader = spark.readStream.schema(spark.read.parquet(landed).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landed_dir)
+    # File streams take folders and patterns only; this pattern matches just the file itself.
+    single = f"{landed[:-1]}[{landed[-1]}]"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landed)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return reader.parquet(single if fs.getFileStatus(path).isFile() else landed)
 
 
 def stored_stream(store: TableStore, table: str) -> DataFrame:
@@ -80,11 +89,11 @@ def stored_stream(store: TableStore, table: str) -> DataFrame:
 # -- ingest ------------------------------------------------------------------------
 
 
-def _keyed_ingest(store: TableStore, table: str, validate: Callable[[DataFrame], DataFrame]):
+def _keyed_ingest(store: TableStore, table: str, checkpoint: str, validate: Callable[[DataFrame], DataFrame]):
     spec = store.specs[table]
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        label = epoch_label(epoch_id)
+        label = batch_label(store.spark, checkpoint, epoch_id)
         if label in store.committed_batches(table):
             return
         validated = validate(batch)
@@ -104,38 +113,35 @@ def _keyed_ingest(store: TableStore, table: str, validate: Callable[[DataFrame],
 
 def ingest_trades(
     spark: SparkSession,
-    landed_dir: str,
+    landed: str,
     store: TableStore,
     checkpoint: str,
-    file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
 ):
     """Streams landed trade files into the stored trades table."""
     store.create_missing()
-    handle = _keyed_ingest(store, "trades", lambda b: loads.validate_trades(b, store.read("instruments")))
-    return _run(_landed_stream(spark, landed_dir, file_glob, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
+    handle = _keyed_ingest(store, "trades", checkpoint, lambda b: loads.validate_trades(b, store.read("instruments")))
+    return _run(_landed_stream(spark, landed, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
 
 
 def ingest_prices(
     spark: SparkSession,
-    landed_dir: str,
+    landed: str,
     store: TableStore,
     checkpoint: str,
-    file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
 ):
     """Streams landed price files into the stored prices table."""
     store.create_missing()
-    handle = _keyed_ingest(store, "prices", lambda b: loads.validate_prices(b, store.read("instruments")))
-    return _run(_landed_stream(spark, landed_dir, file_glob, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
+    handle = _keyed_ingest(store, "prices", checkpoint, lambda b: loads.validate_prices(b, store.read("instruments")))
+    return _run(_landed_stream(spark, landed, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
 
 
 def ingest_fx(
     spark: SparkSession,
-    landed_dir: str,
+    landed: str,
     store: TableStore,
     checkpoint: str,
-    file_glob: str = "*.parquet",
     files_per_batch: int | None = None,
     date_range: tuple[str, str] = DEFAULT_FX_RANGE,
 ):
@@ -143,14 +149,14 @@ def ingest_fx(
     store.create_missing()
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        label = epoch_label(epoch_id)
+        label = batch_label(store.spark, checkpoint, epoch_id)
         if label in store.committed_batches("currencies"):
             return
         store.write_rejects("currencies", fx.fx_rejects(batch, date_range), label)
         new = fx.stored_rates(fx.rate_candidates(batch, date_range), store.read("currencies"))
         store.commit("currencies", new, label)
 
-    return _run(_landed_stream(spark, landed_dir, file_glob, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
+    return _run(_landed_stream(spark, landed, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
 
 
 # -- running results ---------------------------------------------------------------
@@ -163,8 +169,8 @@ def _snapshot_writer(folder: str):
     return handle
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
-    """Path of the newest complete snapshot in ``folder``, or None if there is none yet."""
+def latest_snapshot(spark: SparkSession, folder: str, before: str | None = None) -> str | None:
+    """Path of the newest complete snapshot in ``folder``, or of the newest before one; None if there is none."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -173,7 +179,9 @@ def latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     names = sorted(
         st.getPath().getName()
         for st in fs.listStatus(path)
-        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        if st.isDirectory()
+        and (before is None or st.getPath().getName() < before)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     )
     return f"{folder}/{names[-1]}" if names else None
 
@@ -245,7 +253,8 @@ def sessions_stream(store: TableStore, checkpoint: str, snapshots: str, gap_minu
         spark = batch.sparkSession
         touched = batch.select("customer_id").distinct()
         fresh = customer_sessions(store.read("trades").join(touched, "customer_id", "left_semi"), gap_minutes)
-        previous = latest_snapshot(spark, snapshots)
+        # A replayed micro-batch starts from what was there before its first attempt.
+        previous = latest_snapshot(spark, snapshots, before=epoch_label(epoch_id))
         if previous is not None:
             kept = spark.read.parquet(previous).join(touched, "customer_id", "left_anti")
             fresh = kept.unionByName(fresh)

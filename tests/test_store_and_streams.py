@@ -6,7 +6,7 @@ import tempfile
 
 from portfolake.jobs import loads as load_jobs
 from portfolake.plans import ingest, loads
-from portfolake.sources.landed import read_landed
+from portfolake.sources.landed import landed_path, read_landed
 from portfolake.sources.store import TableStore
 from portfolake.streaming import pipelines as sp
 
@@ -49,9 +49,48 @@ def test_stream_restart_is_exactly_once(spark, small):
     store.create_missing()
     ingest.load_instruments(store, read_landed(spark, small, "instruments"))
     checkpoint = os.path.join(store.root, "_checkpoints", "ingest")
-    sp.ingest_trades(spark, small, store, checkpoint, "trades.parquet")
+    sp.ingest_trades(spark, landed_path(small, "trades"), store, checkpoint)
     once = rows(store.read("trades"))
-    sp.ingest_trades(spark, small, store, checkpoint, "trades.parquet")
+    sp.ingest_trades(spark, landed_path(small, "trades"), store, checkpoint)
     assert rows(store.read("trades")) == once
     expected = rows(loads.stored_trades(read_landed(spark, small, "trades"), store.read("instruments")))
     assert once == expected
+
+
+def test_streams_of_part_files_fill_one_store(spark, small):
+    """Two folders of part files, one stream each; one stops after every file and goes on."""
+    trades = read_landed(spark, small, "trades")
+    store = fresh_store(spark)
+    store.create_missing()
+    ingest.load_instruments(store, read_landed(spark, small, "instruments"))
+    early = trades.filter("landed_at < timestamp'2020-07-01'")
+    halves = {"early": early, "late": trades.exceptAll(early)}
+    for name, half in halves.items():
+        folder = f"{store.root}/landed-{name}"
+        for n in range(3):
+            half.filter(f"pmod(hash(customer_id), 3) = {n}").coalesce(1).write.mode("append").parquet(folder)
+            sp.ingest_trades(spark, folder, store, f"{store.root}/_checkpoints/{name}", files_per_batch=1)
+    expected = loads.stored_trades(trades, store.read("instruments")).select("customer_id", "execution_time")
+    assert rows(store.read("trades").select("customer_id", "execution_time")) == rows(expected)
+
+
+def test_replayed_micro_batch_keeps_sessions(spark, small):
+    store = fresh_store(spark)
+    store.create_missing()
+    ingest.load_instruments(store, read_landed(spark, small, "instruments"))
+    sp.ingest_trades(spark, landed_path(small, "trades"), store, f"{store.root}/_checkpoints/ingest")
+    checkpoint, snapshots = f"{store.root}/_checkpoints/sessions", f"{store.root}/_results/sessions"
+    sp.sessions_stream(store, checkpoint, snapshots)
+    before = rows(sp.read_snapshot(spark, snapshots))
+    # Without its commit log the stream runs its last micro-batch again.
+    for name in os.listdir(f"{checkpoint}/commits"):
+        os.remove(f"{checkpoint}/commits/{name}")
+    sp.sessions_stream(store, checkpoint, snapshots)
+    assert rows(sp.read_snapshot(spark, snapshots)) == before
+
+
+def test_half_written_rejects_are_completed(spark):
+    store = fresh_store(spark)
+    os.makedirs(f"{store.root}/_rejects/trades/_staging/run-cut-off")
+    store.write_rejects("trades", spark.range(3), "run")
+    assert store.read_rejects("trades").count() == 3
