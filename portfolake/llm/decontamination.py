@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portfolake.llm.tables import schema_with
+from portfolake.llm.tables import in_parts, schema_with
 
 WINDOW = 5
 MIN_SHARE = 0.8
 #: Bytes of question text in a block, about.
 BLOCK_BYTES = 32_000_000
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 NUMBER, UNIT, NAME = 1, 2, 3
 #: Units of measurement, time and money, singular and plural.
 UNITS = frozenset(
@@ -180,7 +180,7 @@ def _search(items: pa.Table, min_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         questions = Questions(items["text"].to_pylist())
         words = Words(questions.vocabulary)
-        for batch in batches:
+        for batch in in_parts(batches):
             if len(words) > REMEMBERED_WORDS:
                 words = Words(questions.vocabulary)
             rows = list(_held(batch["text"].to_pylist(), questions, words, min_share))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from portfolake.llm.tables import schema_with
+from portfolake.llm.tables import in_parts, schema_with
 
 SAMPLE_DOCUMENTS = 150
 SAMPLE_WORDS = 200
@@ -34,7 +35,7 @@ ROUNDS = 30
 LEARNING_RATE = 0.15
 SHRINK = 1e-4
 #: Words whose scores a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 UNDETERMINED = "und"
 
 
@@ -51,29 +52,28 @@ def features(word: str) -> list[int]:
 
 
 class Vocabulary(dict):
-    """Numbers words as they come and keeps their features."""
+    """Numbers words as they come and keeps their features: ``sizes`` of them per word, one after the other in ``flat``."""
 
     def __init__(self) -> None:
-        self.flat: list[int] = []
-        self.sizes: list[int] = []
+        self.flat, self.sizes = array("I"), array("I")
 
     def __missing__(self, word: str) -> int:
         found = features(word)
-        self.flat += found
+        self.flat.extend(found)
         self.sizes.append(len(found))
         self[word] = len(self.sizes) - 1
         return self[word]
 
     def sequence(self, text: str) -> np.ndarray:
         words = text.lower().split()
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.int32, len(words))
 
 
 def word_scores(weights: np.ndarray, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sum of the features' weights for every word, by language."""
     owner = np.repeat(np.arange(len(sizes)), sizes)
     picked = weights[flat % FEATURES]
-    return np.stack([np.bincount(owner, picked[:, k], len(sizes)) for k in range(weights.shape[1])], 1)
+    return np.stack([np.bincount(owner, picked[:, k], len(sizes)) for k in range(weights.shape[1])], 1).astype(np.float32)
 
 
 def forward_backward(
@@ -91,7 +91,7 @@ def forward_backward(
     steps = sizes[0] if len(sizes) else 0
     active = np.searchsorted(-sizes, -np.arange(steps), side="left")
     moves = np.exp(change - change.max()).astype(np.float32)
-    seen = np.exp(scores - scores.max(1, keepdims=True)).astype(np.float32) + np.float32(1e-12)
+    seen = np.exp(scores - scores.max(1, keepdims=True)) + np.float32(1e-12)
     alpha = np.empty_like(seen)
     now = None
     for t in range(steps):
@@ -197,9 +197,9 @@ def predict(texts: list[str | None], model: Model, words: Vocabulary, memory: di
         return [UNDETERMINED] * len(texts), np.zeros(len(texts))
     known = len(memory.get("scores", ()))
     sequences = [words.sequence(t or "") for t in texts]
-    sizes = np.array(words.sizes, np.int64)
-    start = int(sizes[:known].sum())
-    fresh = word_scores(model.weights, np.array(words.flat[start:], np.int64), sizes[known:])
+    sizes = np.array(words.sizes)
+    fresh = word_scores(model.weights, np.array(words.flat), sizes[known:])
+    words.flat = array("I")
     memory["scores"] = scores = np.concatenate([memory["scores"], fresh]) if known else fresh
     sequences = [ids[sizes[ids] > 0] for ids in sequences]
     lengths = np.array([len(ids) for ids in sequences])
@@ -225,7 +225,7 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, keep: Sequence
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, memory = Vocabulary(), {}
-        for batch in batches:
+        for batch in in_parts(batches):
             if len(words) > REMEMBERED_WORDS:
                 words, memory = Vocabulary(), {}
             found, score = predict(batch["text"].to_pylist(), model, words, memory)

@@ -8,14 +8,21 @@ task, and the lineage is cut by files that every executor can reach.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portfolake.session import new_run_folder
 
 
+#: Characters of text that a task holds as words at a time, about.
+CHARACTERS_AT_ONCE = 8_000_000
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
@@ -38,3 +45,13 @@ def row_key() -> Column:
     Ordered by doc_id, null last.
     """
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_id"))
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into parts of about ``CHARACTERS_AT_ONCE`` in their ``text``; a longer text is a part of its own."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // CHARACTERS_AT_ONCE, prepend=0))
+        bounds = [0, *cuts[cuts > 0].tolist(), len(batch)]
+        for start, end in zip(bounds, bounds[1:]):
+            yield batch.slice(start, end - start)
