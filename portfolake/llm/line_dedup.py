@@ -100,6 +100,8 @@ def repeated_runs(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     lines = texts.select("text_id", F.posexplode("ids").alias("place", "rank"))
     common = lines.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("rank")
+    # Stored first, the frequent lines can be split or broadcast in the join.
+    common = kept(common, "line-common")
     ranks = kept(lines.join(common, "rank").select("text_id", "place", "rank"), "line-suffixes")
     stretches = _stretches(texts, min_words)
     starts = ranks.select("text_id", F.col("place").alias("start"))
@@ -126,7 +128,8 @@ def repeated_runs(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     place = F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "text_id", "start")
     interval = ["n", "head", "tail"]
     firsts = intervals.groupBy(*interval).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"))
-    later = intervals.join(firsts.filter("copies > 1"), interval).filter(place > F.col("first"))
+    firsts = kept(firsts.filter("copies > 1"), "line-firsts")
+    later = intervals.join(firsts, interval).filter(place > F.col("first"))
     return later.select("text_id", "start", "n")
 
 
