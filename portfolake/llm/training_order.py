@@ -23,8 +23,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portfolake.llm.tables import kept
 from portfolake.llm.tokens import END_OF_TEXT, encoding, read_ranks
@@ -34,6 +36,9 @@ ID_BYTES = 2
 STRIDE = SEQUENCE_IDS * ID_BYTES
 PER_SHARD = 16_384
 FEISTEL_ROUNDS = 6
+#: Token ids are written three times on their way to the shards, so they are compressed harder than usual.
+LEVEL = 9
+STORED = {"compression": "zstd", "parquet.compression.codec.zstd.level": str(LEVEL)}
 
 
 def slots(numbers: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -106,6 +111,17 @@ def sequences(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return cut_up.select(F.spark_partition_id().alias("part"), "place", "doc_ids", "ids")
 
 
+@F.pandas_udf(T.BinaryType())
+def compressed(ids: pd.Series) -> pd.Series:
+    """Token ids hardly shrink under the shuffle's own fast codec, but by a third under this one."""
+    return ids.map(zstandard.ZstdCompressor(LEVEL).compress)
+
+
+@F.pandas_udf(T.BinaryType())
+def restored(ids: pd.Series) -> pd.Series:
+    return ids.map(zstandard.ZstdDecompressor().decompress)
+
+
 def write_training_order(
     documents: DataFrame, folder: str, key: int = 0, tokenizer: str | None = None, per_shard: int = PER_SHARD
 ) -> DataFrame:
@@ -116,7 +132,7 @@ def write_training_order(
     are ignored.
     """
     spark = documents.sparkSession
-    stored = kept(sequences(documents, tokenizer), "training-sequences", compression="zstd")
+    stored = kept(sequences(documents, tokenizer), "training-sequences", **STORED)
     sizes = kept(stored.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "training-parts")
     count = sizes.agg(F.sum("n")).first()[0] or 0
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -130,10 +146,10 @@ def write_training_order(
     placed = numbered.withColumn("shard", F.floor(F.col("slot") / per_shard))
     shards = max(1, -(-count // per_shard))
     (
-        placed.select("shard", "slot", F.col("ids").cast("string").alias("value"))
+        placed.select("shard", "slot", compressed("ids").alias("ids"))
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", "slot")
-        .select("shard", "value")
+        .select("shard", restored("ids").cast("string").alias("value"))
         .write.partitionBy("shard")
         .option("lineSep", "\0" * ID_BYTES)
         .text(folder)
