@@ -198,7 +198,7 @@ def load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     valid = loads.text_as_empty(validated.filter(loads.is_valid()), TRADES)
     stored = first_per_key(valid, TRADES.key, ARRIVAL_ORDER["trades"])
     per_file = validated.groupBy("source_file").agg(
-        F.min("landed_at").alias("landed_at"),
+        F.min("landed_at").cast("timestamp").alias("landed_at"),
         F.count(F.lit(1)).alias("rows_read"),
         F.count(F.when(~loads.is_valid(), 1)).alias("rows_rejected"),
     )

@@ -124,7 +124,7 @@ def late_trades(trades: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:
         d.withColumn("delay_hours", delay)
         .filter(F.col("_exec").isNotNull() & (F.col("delay_hours") > max_delay_hours))
         .select(
-            "customer_id", "execution_time", "instrument_id", "source_file", "line_no", "landed_at", "delay_hours"
+            "customer_id", "execution_time", "instrument_id", "source_file", "line_no", F.col("landed_at").cast("timestamp").alias("landed_at"), "delay_hours"
         )
     )
 

@@ -78,7 +78,7 @@ def flatten(payloads: DataFrame, base: str = DEFAULT_BASE_CURRENCY) -> DataFrame
     """Every entry of every readable payload, no range filter and no deduplication."""
     return entries(parse_payloads(payloads)).select(
         "payload_id",
-        "requested_at",
+        F.col("requested_at").cast("timestamp").alias("requested_at"),
         "date",
         "currency",
         F.lit(base).alias("base_currency"),
