@@ -57,12 +57,12 @@ def trade_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every stored trade scored for unusual size, price and hour, with a review flag."""
     from portfolake.plans import behaviour
 
-    return behaviour.trade_anomaly_flags(stored_tables(spark, source_dir).trades)
+    return behaviour.trade_anomaly_flags(stored_tables(spark, source_dir, used_often=("trades",)).trades)
 
 
 def time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly time-weighted return per customer, neutral to the timing of flows."""
     from portfolake.plans import timeseries
 
-    s = stored_tables(spark, source_dir)
+    s = stored_tables(spark, source_dir, used_often=("prices", "trades"))
     return timeseries.time_weighted_return(s.trades, s.prices)

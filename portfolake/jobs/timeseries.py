@@ -46,13 +46,13 @@ def trade_price_deviation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_portfolio_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each customer's market value on every price date."""
-    s = stored_tables(spark, source_dir)
+    s = stored_tables(spark, source_dir, used_often=("prices",))
     return ts.daily_portfolio_value(s.trades, s.prices)
 
 
 def daily_portfolio_value_in_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily market value converted into the preferred currency at that day's rate."""
-    s = stored_tables(spark, source_dir)
+    s = stored_tables(spark, source_dir, used_often=("prices", "trades"))
     values = ts.daily_portfolio_value(s.trades, s.prices)
     customers = s.trades.select("customer_id").distinct()
     preferred = pf.preferred_currencies(customers, s.prefixes, s.currencies)
@@ -61,7 +61,7 @@ def daily_portfolio_value_in_currency(spark: SparkSession, source_dir: str) -> D
 
 def portfolio_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Worst peak-to-trough fall of each customer's daily market value."""
-    s = stored_tables(spark, source_dir)
+    s = stored_tables(spark, source_dir, used_often=("prices",))
     return ts.portfolio_drawdown(ts.daily_portfolio_value(s.trades, s.prices))
 
 

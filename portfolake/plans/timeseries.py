@@ -152,47 +152,83 @@ def trade_price_deviation(trades: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def _price_days(dated: DataFrame) -> Column:
+    """``days``, the distinct price days in order, and ``before``: how many of them
+    lie before each calendar day from the first one to the day after the last.
+
+    A single value with one entry per day, whatever the number of instruments.
+    """
+    days = dated.agg(F.array_sort(F.collect_set("day")).alias("days")).filter(F.size("days") > 0)
+    span = F.sequence(F.element_at("days", 1), F.date_add(F.element_at("days", -1), 1))
+    before = F.transform(span, lambda d: F.size(F.filter("days", lambda x: x < d)))
+    return days.select(F.struct("days", before.alias("before"))).scalar()
+
+
+def _price_day_number(day: Column, calendar: Column) -> Column:
+    """The number, from 0, of the first price day on or after ``day``; null for null."""
+    first = F.element_at(calendar["days"], 1)
+    place = F.least(F.greatest(F.datediff(day, first), F.lit(0)), F.size(calendar["before"]) - 1)
+    return F.when(day.isNotNull(), F.get(calendar["before"], place))
+
+
 def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """Market value of every customer on every price day from its first trade day on."""
-    kept = trades.join(
-        oversold_pairs(trade_totals(trades)).select("customer_id", "instrument_id"),
-        ["customer_id", "instrument_id"],
-        "left_anti",
-    )
-    hist = position_history(kept).withColumn("day", F.try_to_date("trade_date", "yyyy-MM-dd"))
-    hist = hist.filter(F.col("day").isNotNull())
-    p = dated_prices(prices)
-    calendar = p.select(F.col("day").alias("on_day")).distinct()
-    last_day = calendar.select(F.max("on_day")).scalar()
-
-    # Holdings: each running position holds from its trade day to the day before the next.
-    held = _valid_until(hist, ["customer_id", "instrument_id"], "day", last_day)
-    held = _expand_days(held.filter(F.col("position_qty") != 0), "day", "_until")
-    held = held.join(F.broadcast(calendar), "on_day").select(
-        "customer_id", "instrument_id", "on_day", "position_qty"
+    """Market value of every customer on every price day from its first trade day on.
+
+    A position holds from its trade day to the next one, so the positions of a
+    pair cover all days from its first trade on.  Each instrument's prices form
+    one array with an entry per price day, the newest price carried forward.  A
+    position meets that array once, takes the days that it covers, and is summed
+    up by customer and day before anything is shuffled again.  Closed positions
+    and those without a price add nothing but keep the customer's days.
+    """
+    dated = dated_prices(prices)
+    calendar = _price_days(dated)
+    n_days = F.size(calendar["days"])
+
+    by_day = Window.partitionBy("instrument_id").orderBy("_day")
+    steps = dated.select("instrument_id", "price", _price_day_number(F.col("day"), calendar).alias("_day"))
+    steps = steps.withColumn("_n", F.coalesce(F.lead("_day").over(by_day), n_days) - F.col("_day"))
+    steps = steps.groupBy("instrument_id").agg(F.array_sort(F.collect_list(F.struct("_day", "_n", "price"))).alias("_s"))
+    unpriced = F.array_repeat(F.lit(None).cast("decimal(18,6)"), F.element_at("_s", 1)["_day"])
+    series = F.concat(unpriced, F.flatten(F.transform("_s", lambda x: F.array_repeat(x["price"], x["_n"]))))
+    series = steps.select("instrument_id", series.alias("_prices"))
+
+    day = F.when(well_formed_execution_time(), F.try_to_date(F.substring("execution_time", 1, 10), "yyyy-MM-dd"))
+    changes = trades.groupBy("customer_id", "instrument_id", day.alias("day")).agg(F.sum(signed_size()).alias("_change"))
+    # These few rows grow into one per day held: a stated number of partitions keeps them spread.
+    partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    changes = changes.repartition(partitions, "customer_id", "instrument_id")
+    pair = Window.partitionBy("customer_id", "instrument_id").orderBy("day")
+    in_all = F.sum("_change").over(pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    sound = changes.withColumn("_total", in_all).filter((F.col("_total") >= 0) & F.col("day").isNotNull())
+    running = F.sum("_change").over(pair.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    held = sound.select(
+        "customer_id",
+        "instrument_id",
+        running.cast("decimal(19,6)").alias("_qty"),
+        _price_day_number(F.col("day"), calendar).alias("_from"),
+        F.lead("day").over(pair).alias("_next"),
     )
+    held = held.withColumn(
+        "_n", F.coalesce(_price_day_number(F.col("_next"), calendar), n_days) - F.col("_from")
+    ).filter(F.col("_n") > 0)
 
-    # Prices: each price holds from its day to the day before the instrument's next price.
-    priced = _expand_days(_valid_until(p, ["instrument_id"], "day", last_day), "day", "_until")
-    priced = priced.join(F.broadcast(calendar), "on_day").select("instrument_id", "on_day", "price")
-
-    values = (
-        held.join(priced, ["instrument_id", "on_day"])
-        .groupBy("customer_id", "on_day")
-        .agg(
-            F.sum(F.col("position_qty").cast("decimal(19,6)") * F.col("price")).cast(AMOUNT_SUM).alias("mv"),
-            F.count(F.lit(1)).alias("n_positions"),
-        )
+    covered = F.coalesce(
+        F.slice("_prices", F.col("_from") + 1, F.col("_n")),
+        F.array_repeat(F.lit(None).cast("decimal(18,6)"), F.col("_n")),
+    )
+    daily = held.join(series, "instrument_id", "left").select(
+        "customer_id", "_from", "_qty", F.posexplode(covered).alias("_k", "_price")
     )
-    first = hist.groupBy("customer_id").agg(F.min("day").alias("_first"))
-    days = _expand_days(first.withColumn("_last", F.lit(last_day)), "_first", "_last").join(
-        F.broadcast(calendar), "on_day"
+    value = F.when(F.col("_qty") != 0, F.col("_qty") * F.col("_price"))
+    sums = daily.groupBy("customer_id", (F.col("_from") + F.col("_k")).alias("_day")).agg(
+        F.sum(value).alias("_value"), F.count(value).alias("n_positions")
     )
-    return days.join(values, ["customer_id", "on_day"], "left").select(
+    return sums.select(
         "customer_id",
-        F.date_format("on_day", "yyyyMMdd").alias("date"),
-        F.coalesce(F.col("mv"), F.lit(0).cast(AMOUNT_SUM)).alias("market_value"),
-        F.coalesce(F.col("n_positions"), F.lit(0)).cast("bigint").alias("n_positions"),
+        F.date_format(F.get(calendar["days"], F.col("_day")), "yyyyMMdd").alias("date"),
+        F.coalesce(F.col("_value"), F.lit(0)).cast(AMOUNT_SUM).alias("market_value"),
+        "n_positions",
     )
 
 
@@ -217,31 +253,23 @@ def daily_value_in_currency(
 
 
 def portfolio_drawdown(daily_values: DataFrame) -> DataFrame:
-    """Worst fall from a running peak per customer (windows over customer-days)."""
+    """Worst fall from a running peak per customer, with its days.
+
+    One window carries the peak and its first day along, and one aggregation
+    picks the worst fall.  Days are negated so that the greatest is the earliest.
+    """
     w = Window.partitionBy("customer_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = daily_values.withColumn("peak", F.max("market_value").over(w))
-    d = d.withColumn(
-        "dd",
-        F.when(
-            F.col("peak") > 0,
-            (F.col("peak") - F.col("market_value")).cast("double") / F.col("peak").cast("double"),
-        ),
-    ).filter(F.col("dd").isNotNull())
-    worst = d.groupBy("customer_id").agg(F.max("dd").alias("max_drawdown"))
-    trough = (
-        d.join(worst, "customer_id")
-        .filter(F.col("dd") == F.col("max_drawdown"))
-        .groupBy("customer_id", "max_drawdown")
-        .agg(F.min("date").alias("trough_date"), F.min_by("peak", "date").alias("peak_value"))
-    )
-    peak_day = (
-        daily_values.join(trough, "customer_id")
-        .filter((F.col("date") <= F.col("trough_date")) & (F.col("market_value") == F.col("peak_value")))
-        .groupBy("customer_id")
-        .agg(F.min("date").alias("peak_date"))
-    )
-    return trough.join(peak_day, "customer_id").select(
-        "customer_id", "max_drawdown", "peak_date", "trough_date", "peak_value"
+    day = (-F.col("date").cast("int")).alias("day")
+    d = daily_values.withColumn("_peak", F.max(F.struct("market_value", day)).over(w))
+    peak = F.col("_peak.market_value")
+    fall = (peak - F.col("market_value")).cast("double") / peak.cast("double")
+    worst = F.max(F.struct(fall.alias("fall"), day, F.col("_peak").alias("peak"))).alias("_worst")
+    return d.filter(peak > 0).groupBy("customer_id").agg(worst).select(
+        "customer_id",
+        F.col("_worst.fall").alias("max_drawdown"),
+        (-F.col("_worst.peak.day")).cast("string").alias("peak_date"),
+        (-F.col("_worst.day")).cast("string").alias("trough_date"),
+        F.col("_worst.peak.market_value").alias("peak_value"),
     )
 
 
@@ -325,7 +353,7 @@ def time_weighted_return(trades: DataFrame, prices: DataFrame) -> DataFrame:
     # The calendar holds one row per price day of the span, so a global order is small.
     buckets = calendar.withColumn("_from", F.coalesce(F.date_add(F.lag("day").over(w), 1), F.col("day")))
     buckets = _expand_days(buckets, "_from", "day", "trade_day").select("trade_day", "day")
-    flows = flows.join(F.broadcast(buckets), "trade_day").groupBy("customer_id", "day").agg(
+    flows = flows.join(buckets, "trade_day").groupBy("customer_id", "day").agg(
         F.sum("_flow").alias("_flow")
     )
     wc = Window.partitionBy("customer_id").orderBy("day")

@@ -48,3 +48,47 @@ def test_every_customer_gets_a_segment(spark):
     inst = spark.createDataFrame([(i, "Stock" if i % 2 else "ETF") for i in range(1, 5)], "instrument_id bigint, instrument_type string")
     seg = behaviour.customer_segments(trades, inst, k=3).collect()
     assert len(seg) == 40 and {r.segment for r in seg} <= {0, 1, 2}
+
+
+def test_anomaly_flags_work_on_thin_histories(spark):
+    rows = [(1, f"2020-03-02 10:00:{k:02d}.000000", "BUY", D(1), D(10), 7) for k in range(15)]
+    rows.append((1, "2020-03-02 10:59:59.000000", "BUY", D(1), D(1000000), 7))
+    flags = behaviour.trade_anomaly_flags(spark.createDataFrame(rows, TRADES))
+    assert [r.execution_time for r in flags.filter("flagged").collect()] == ["2020-03-02 10:59:59.000000"]
+
+
+def test_daily_values_and_drawdown(spark):
+    trades = spark.createDataFrame(
+        [
+            (1, "2020-03-01 10:00:00.000000", "BUY", D(10), D(10), 7),
+            (1, "2020-03-04 10:00:00.000000", "SELL", D(5), D(11), 7),
+            (1, "2020-03-04 11:00:00.000000", "BUY", D(1), D(11), 8),
+            (2, "2020-03-03 10:00:00.000000", "BUY", D(1), D(1), 9),
+            (3, "2020-03-03 10:00:00.000000", "SELL", D(1), D(1), 7),
+            (4, "2020-03-09 10:00:00.000000", "BUY", D(1), D(1), 7),
+        ],
+        TRADES,
+    )
+    # Instrument 8 is first priced on the last day, 9 never; no price is dated the 4th.
+    prices = spark.createDataFrame(
+        [("20200302", D(10), 7), ("20200303", D(8), 7), ("20200305", D(12), 7), ("20200306", D(3), 8)],
+        "date string, price decimal(18,6), instrument_id bigint",
+    )
+    values = timeseries.daily_portfolio_value(trades, prices)
+    assert sorted(tuple(r) for r in values.collect()) == [
+        (1, "20200302", D(100), 1),
+        (1, "20200303", D(80), 1),
+        (1, "20200305", D(60), 1),
+        (1, "20200306", D(63), 2),
+        (2, "20200303", D(0), 0),
+        (2, "20200305", D(0), 0),
+        (2, "20200306", D(0), 0),
+    ]
+    (worst,) = timeseries.portfolio_drawdown(values).collect()
+    assert tuple(worst) == (1, 0.4, "20200302", "20200305", D(100))
+
+
+def test_daily_values_of_empty_tables(spark):
+    trades = spark.createDataFrame([], TRADES)
+    prices = spark.createDataFrame([], "date string, price decimal(18,6), instrument_id bigint")
+    assert timeseries.daily_portfolio_value(trades, prices).count() == 0
