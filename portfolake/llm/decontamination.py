@@ -4,10 +4,11 @@ Texts are turned into templates: numbers, units and names become typed
 placeholders, all other words are lower-cased and lose their punctuation.  A
 question whose numbers were changed still has the same template.  Windows of
 ``WINDOW`` template words are looked up by hash.  Since placeholders also match
-by chance, the slots are then compared: wherever the question repeats a value,
-the document must repeat the one it has in its place, and different values must
-stay different.  Windows that break this are not counted.  A document is
-contaminated if it holds at least ``MIN_SHARE`` of a question's windows.
+by chance, each stretch of the document that may be a copy is judged by itself,
+and its slots are compared: wherever the question repeats a value, the stretch
+must repeat the one it has in its place, and different values must stay
+different.  Windows that break this are not counted.  A document is contaminated
+if one stretch holds at least ``MIN_SHARE`` of a question's windows.
 
 The questions go to the tasks in blocks of bounded size and each block is
 compared with whole texts where they lie, so no document is shuffled.
@@ -101,19 +102,19 @@ def templates(texts: list[str], words: Words) -> tuple[np.ndarray, list[list[str
     return codes, raw, np.cumsum([0, *(len(r) + 1 for r in raw)])
 
 
-def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every window of known template words, and the places of its words in ``codes``."""
+def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every window of known template words, its number among all windows, and its words' places in ``codes``."""
     places = np.flatnonzero(codes >= 0)
     known = codes[places].astype(np.uint64)
     if len(known) < WINDOW:
-        return np.empty(0, np.uint64), np.empty((0, WINDOW), np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, WINDOW), np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(known, WINDOW)
     good = np.flatnonzero((windows > 0).all(1))
     mixed = np.zeros(len(good), np.uint64)
     for k in range(WINDOW):
         mixed = (mixed ^ windows[good, k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return mixed, places[good[:, None] + np.arange(WINDOW)]
+    return mixed, good, places[good[:, None] + np.arange(WINDOW)]
 
 
 class Questions:
@@ -122,9 +123,9 @@ class Questions:
     def __init__(self, texts: list[str]) -> None:
         self.vocabulary = ordinary_words(texts)
         self.codes, self.raw, self.starts = templates(texts, Words(self.vocabulary))
-        hashes, self.places = window_hashes(self.codes)
+        hashes, numbers, places = window_hashes(self.codes)
         order = np.argsort(hashes, kind="stable")
-        self.hashes, self.places = hashes[order], self.places[order]
+        self.hashes, self.numbers, self.places = hashes[order], numbers[order], places[order]
         self.owner = np.searchsorted(self.starts, self.places[:, 0], side="right") - 1
         self.sizes = np.bincount(self.owner, minlength=len(texts))
 
@@ -133,8 +134,32 @@ class Questions:
         return self.raw[i][place - self.starts[i]].strip(EDGES).lower()
 
 
+def stretches(asked: np.ndarray, found: np.ndarray, length: int, least: float) -> Iterator[np.ndarray]:
+    """Matches that may form one copy of a question of ``length`` words, for every place where a copy may begin.
+
+    ``asked`` and ``found`` number the matching windows in the question and the
+    document.  Their difference tells where a copy would begin.  A copy with
+    words put in, left out or moved has several such beginnings, less than
+    ``length`` apart; of a window's matches the nearest one counts.  Stretches
+    of fewer than ``least`` windows are left out, those with the longest
+    unbroken part come first.
+    """
+    begin = found - asked
+    order = np.argsort(begin, kind="stable")
+    begins, sizes = np.unique(begin, return_counts=True)
+    low = np.searchsorted(begin[order], begins - length, side="right")
+    high = np.searchsorted(begin[order], begins + length, side="left")
+    for k in np.argsort(-sizes, kind="stable"):
+        if high[k] - low[k] >= least:
+            near = order[low[k] : high[k]]
+            near = near[np.argsort(np.abs(begin[near] - begins[k]), kind="stable")]
+            _, nearest = np.unique(asked[near], return_index=True)
+            if len(nearest) >= least:
+                yield near[nearest]
+
+
 def consistent_share(questions: Questions, item: int, pairs: list, value) -> tuple[float, bool]:
-    """Share of the item's windows that a document holds with consistent slots, and whether slot values differ.
+    """Share of the item's windows that a stretch holds with consistent slots, and whether slot values differ.
 
     ``pairs`` has the places of the words of matching windows in the question and the document.
     """
@@ -201,19 +226,28 @@ def _search(items: pa.Table, min_share: float):
 def _held(texts: list[str], questions: Questions, words: Words, min_share: float) -> Iterator[tuple]:
     """(text, question, share, changed slots) for all questions that the texts hold."""
     codes, raw, starts = templates(texts, words)
-    hashes, places = window_hashes(codes)
+    hashes, numbers, places = window_hashes(codes)
     low = np.searchsorted(questions.hashes, hashes, side="left")
     high = np.searchsorted(questions.hashes, hashes, side="right")
     by_pair = defaultdict(list)
     for w in np.flatnonzero(high > low):
         doc = int(np.searchsorted(starts, places[w, 0], side="right") - 1)
         for q in range(low[w], high[w]):
-            by_pair[doc, int(questions.owner[q])].append((questions.places[q], places[w]))
-    for (doc, item), pairs in by_pair.items():
-        if len({q[0] for q, _ in pairs}) < min_share * questions.sizes[item]:
+            by_pair[doc, int(questions.owner[q])].append((q, w))
+    for (doc, item), matches in by_pair.items():
+        least = min_share * questions.sizes[item]
+        if len({q for q, _ in matches}) < least:
             continue
-        share, changed = consistent_share(
-            questions, item, pairs, lambda p, d=doc: raw[d][p - starts[d]].strip(EDGES).lower()
-        )
-        if share >= min_share:
-            yield doc, item, share, changed
+        asked, found = np.array(matches).T
+        length = questions.sizes[item] + WINDOW - 1
+        best = (0.0, False)
+        for stretch in stretches(questions.numbers[asked], numbers[found], length, least):
+            pairs = list(zip(questions.places[asked[stretch]], places[found[stretch]]))
+            share, changed = consistent_share(
+                questions, item, pairs, lambda p, d=doc: raw[d][p - starts[d]].strip(EDGES).lower()
+            )
+            best = max(best, (share, not changed))
+            if best == (1, True):
+                break
+        if best[0] >= min_share:
+            yield doc, item, best[0], not best[1]

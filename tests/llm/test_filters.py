@@ -137,3 +137,27 @@ def test_slots_have_to_be_consistent(spark):
     items = spark.createDataFrame([(1, question)], "item_id int, text string")
     docs = spark.createDataFrame([(1, changed), (2, mixed)], "doc_id bigint, text string")
     assert [r["doc_id"] for r in contaminated(docs, items).collect()] == [1]
+
+
+def test_copies_are_found_among_chance_matches(spark):
+    """Lines that match parts of the question with other values neither hide a copy nor add up to one."""
+    # Questions and documents are made up for the test.
+    line, other = "Carol has 30 apples and left.\n", QUESTION.replace("12", "8").replace("Alice", "Erin")
+    broken = QUESTION.replace("apples. How", "apples. Think well. How")
+    long = f"{QUESTION} {QUESTION.replace('apples', 'pears').replace('Alice', 'Frank')}"
+    halves = long.split("? ")
+    rows = [
+        (1, f"{QUESTION}\n{line * 4}"),
+        (2, f"{line * 40}{QUESTION}\n{line * 40}"),
+        (3, f"{line * 9}{other}\n{line * 9}"),
+        (4, f"{line * 9}{long.replace('? ', '? Now think well. ')}\n{line * 9}"),
+        (5, f"{halves[1]} {halves[0]}?"),
+        (6, f"{halves[0]}?\n{'Nothing of this kind. ' * 50}\n{halves[1]}"),
+        (7, f"{line * 9}{broken}"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, QUESTION), (2, long)], "item_id int, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["share"], r["changed_slots"]) for r in contaminated(docs, items).collect()}
+    assert found[1, 1] == found[2, 1] == (1, False) and found[3, 1] == (1, True)
+    assert found[4, 2][0] >= 0.8 and found[5, 2][0] >= 0.8
+    assert (6, 2) not in found and (7, 1) not in found
