@@ -2,7 +2,9 @@
 
 Texts are turned into templates: numbers, units and names become typed
 placeholders, all other words are lower-cased and lose their punctuation.  A
-question whose numbers were changed still has the same template.  Windows of
+question whose numbers were changed still has the same template.  As capitals
+tell names from words, texts are also read without regard to them, which finds
+copies in other case.  Windows of
 ``WINDOW`` template words are looked up by hash.  Since placeholders also match
 by chance, each stretch of the document that may be a copy is judged by itself,
 and its slots are compared: wherever the question repeats a value, the stretch
@@ -40,16 +42,42 @@ UNITS = frozenset(
     "gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
     "cent cents dollar dollars euro euros percent degree degrees mph kmh".split()
 )
-EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„…¿¡–—"
+#: Words for numbers, also joined by hyphens.
+NUMBER_WORDS = {
+    word: n
+    for n, word in enumerate(
+        "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
+        "seventeen eighteen nineteen".split()
+    )
+}
+NUMBER_WORDS |= {w: 10 * n for n, w in enumerate("twenty thirty forty fifty sixty seventy eighty ninety".split(), 2)}
+NUMBER_WORDS |= {"hundred": 100, "thousand": 1000, "million": 10**6, "billion": 10**9}
+EDGES = "€£!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»“”‘’„…¿¡–—"
+
+
+def is_number(word: str) -> bool:
+    """Whether a lower-case word is a number, in digits or written out."""
+    return word[0].isdigit() or all(part in NUMBER_WORDS for part in word.split("-"))
+
+
+def amount(value: str) -> str:
+    """The value, in digits if it is a number written out."""
+    if not value or value[0].isdigit() or not is_number(value):
+        return value
+    total = 0
+    for part in map(NUMBER_WORDS.__getitem__, value.split("-")):
+        total = total * part if total and part >= 100 else total + part
+    return str(total)
 
 
 class Words(dict):
     """Numbers raw words as they come, with their template codes.
 
-    ``codes`` has a word's code at the start of a sentence, where a capital
-    tells little, and elsewhere.  There, a capitalised word is a name unless the
-    questions' ``vocabulary`` has it as an ordinary word.  Other words outside
-    the vocabulary have code 0, tokens without letter or digit -1.
+    ``codes`` has a word's code where a capital tells little, as at the start of
+    a sentence, and elsewhere.  There, a capitalised word is a name, otherwise
+    it is what the questions' ``vocabulary`` has it as.  Capitalised words
+    outside the vocabulary are names in both places, others have code 0, and
+    tokens without letter or digit -1.
     """
 
     def __init__(self, vocabulary: dict[str, int]) -> None:
@@ -61,7 +89,7 @@ class Words(dict):
         plain = word.lower()
         if not word:
             code = (-1, -1)
-        elif word[0].isdigit():
+        elif is_number(plain):
             code = (NUMBER, NUMBER)
         elif plain in UNITS:
             code = (UNIT, UNIT)
@@ -74,8 +102,8 @@ class Words(dict):
         return self[raw]
 
 
-def ordinary_words(texts: list[str]) -> dict[str, int]:
-    """Codes for all words of the questions but names: those that have a capital inside sentences and never lack it."""
+def question_words(texts: list[str]) -> dict[str, int]:
+    """Codes for all words of the questions; names are those that have a capital inside sentences and never lack it."""
     small, inside, seen = set(), set(), {}
     for text in texts:
         begins = True
@@ -87,47 +115,56 @@ def ordinary_words(texts: list[str]) -> dict[str, int]:
                 elif not begins:
                     inside.add(word.lower())
             begins = raw[-1] in ".!?:"
-    return {word: n for n, word in enumerate((w for w in seen if w in small or w not in inside), NAME + 1)}
+    return {word: n if word in small or word not in inside else NAME for n, word in enumerate(seen, NAME + 1)}
 
 
 def templates(texts: list[str], words: Words) -> tuple[np.ndarray, list[list[str]], np.ndarray]:
-    """Template codes of all texts, with a 0 after each; their raw words; where each text starts."""
+    """Template codes of all texts, with a 0 after each; their raw words; where each text starts.
+
+    The second row of codes is without regard to capitals.
+    """
     raw = [text.replace("\n", " . ").split() for text in texts]
     ids = [np.fromiter(map(words.__getitem__, r), np.int64, len(r)) for r in raw]
     table = np.array([*words.codes, (0, 0, True)], np.int64).reshape(-1, 3)
     stop = len(table) - 1
     joined = np.concatenate([x for i in ids for x in (i, [stop])]) if ids else np.empty(0, np.int64)
     begins = np.concatenate([[1], table[joined[:-1], 2]]).astype(bool) if len(joined) else np.empty(0, bool)
-    codes = np.where(begins, table[joined, 0], table[joined, 1])
-    return codes, raw, np.cumsum([0, *(len(r) + 1 for r in raw)])
+    caseless = table[joined, 0]
+    return np.stack([np.where(begins, caseless, table[joined, 1]), caseless]), raw, np.cumsum([0, *(len(r) + 1 for r in raw)])
 
 
 def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every window of known template words, its number among all windows, and its words' places in ``codes``."""
-    places = np.flatnonzero(codes >= 0)
-    known = codes[places].astype(np.uint64)
-    if len(known) < WINDOW:
+    """Hash of every window of known template words, its number among all windows, and its words' places in ``codes``.
+
+    Windows that are different without regard to capitals come twice.
+    """
+    places = np.flatnonzero(codes[0] >= 0)
+    if len(places) < WINDOW:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, WINDOW), np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(known, WINDOW)
-    good = np.flatnonzero((windows > 0).all(1))
-    mixed = np.zeros(len(good), np.uint64)
+    cased, caseless = np.lib.stride_tricks.sliding_window_view(codes[:, places].astype(np.uint64), WINDOW, axis=1)
+    good = np.flatnonzero((cased > 0).all(1))
+    again = good[(cased[good] != caseless[good]).any(1)]
+    windows, numbers = np.concatenate([cased[good], caseless[again]]), np.concatenate([good, again])
+    mixed = np.zeros(len(numbers), np.uint64)
     for k in range(WINDOW):
-        mixed = (mixed ^ windows[good, k]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = (mixed ^ windows[:, k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return mixed, good, places[good[:, None] + np.arange(WINDOW)]
+    return mixed, numbers, places[numbers[:, None] + np.arange(WINDOW)]
 
 
 class Questions:
     """The windows of a block of questions, by hash."""
 
     def __init__(self, texts: list[str]) -> None:
-        self.vocabulary = ordinary_words(texts)
-        self.codes, self.raw, self.starts = templates(texts, Words(self.vocabulary))
-        hashes, numbers, places = window_hashes(self.codes)
+        self.vocabulary = question_words(texts)
+        codes, self.raw, self.starts = templates(texts, Words(self.vocabulary))
+        self.codes = codes[0]
+        hashes, numbers, places = window_hashes(codes)
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.numbers, self.places = hashes[order], numbers[order], places[order]
         self.owner = np.searchsorted(self.starts, self.places[:, 0], side="right") - 1
-        self.sizes = np.bincount(self.owner, minlength=len(texts))
+        _, once = np.unique(self.numbers, return_index=True)
+        self.sizes = np.bincount(self.owner[once], minlength=len(texts))
 
     def value(self, place: int) -> str:
         i = int(np.searchsorted(self.starts, place, side="right") - 1)
@@ -168,16 +205,15 @@ def consistent_share(questions: Questions, item: int, pairs: list, value) -> tup
         slots[n] = [(questions.value(a), value(b)) for a, b in zip(q, d) if questions.codes[a] <= NAME]
         for a, b in slots[n]:
             votes[a][b] += 1
-    meaning, taken = {}, set()
+    meaning, taken = {}, {}
     for a, counts in sorted(votes.items(), key=lambda x: (-max(x[1].values()), x[0])):
         # A value that stayed as it was is preferred, then the most frequent one.
         for b in sorted(counts, key=lambda b: (-counts[b], b != a, b)):
-            if b not in taken:
+            if amount(taken.setdefault(b, a)) == amount(a):
                 meaning[a] = b
-                taken.add(b)
                 break
     found = {tuple(q) for n, (q, _) in enumerate(pairs) if all(meaning.get(a) == b for a, b in slots[n])}
-    return len(found) / questions.sizes[item], any(a != b for a, b in meaning.items())
+    return len(found) / questions.sizes[item], any(amount(a) != amount(b) for a, b in meaning.items())
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -236,9 +272,9 @@ def _held(texts: list[str], questions: Questions, words: Words, min_share: float
             by_pair[doc, int(questions.owner[q])].append((q, w))
     for (doc, item), matches in by_pair.items():
         least = min_share * questions.sizes[item]
-        if len({q for q, _ in matches}) < least:
-            continue
         asked, found = np.array(matches).T
+        if len(np.unique(questions.numbers[asked])) < least:
+            continue
         length = questions.sizes[item] + WINDOW - 1
         best = (0.0, False)
         for stretch in stretches(questions.numbers[asked], numbers[found], length, least):

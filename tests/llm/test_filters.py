@@ -125,7 +125,7 @@ def test_contaminated_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("item_id", F.lit("x"))
     found = contaminated(docs, items).collect()
     ids = Counter((r["doc_id"], r["item_id"], r["changed_slots"]) for r in found)
-    assert ids[1, 1, False] == 2 and ids[2, 1, True] == 1
+    assert ids[1, 1, False] == 2 and ids[2, 1, True] == 1 and ids[None, 1, False] == 1
     assert not {3, 4, 5, 6} & {r["doc_id"] for r in found}
     assert contaminated(docs, items.limit(0)).count() == contaminated(docs.limit(0), items).count() == 0
 
@@ -161,3 +161,20 @@ def test_copies_are_found_among_chance_matches(spark):
     assert found[1, 1] == found[2, 1] == (1, False) and found[3, 1] == (1, True)
     assert found[4, 2][0] >= 0.8 and found[5, 2][0] >= 0.8
     assert (6, 2) not in found and (7, 1) not in found
+
+
+def test_copies_in_other_words_for_numbers_and_other_case(spark):
+    # Questions and documents are made up for the test.
+    written = QUESTION.replace("12", "twelve")
+    second = "If Will buys twenty-one pens for £4 then how many pens will Will and Bob share?"
+    texts = {
+        (1, True): [written.replace("twelve", "nine"), written.replace("twelve", "9").lower()],
+        (1, False): [QUESTION, written.upper(), written.title()],
+        (2, True): [second.replace("twenty-one", "thirty").replace("£4", "£5"), second.replace("Will", "Carol")],
+        (2, False): [second.lower(), second.upper(), second.replace("twenty-one", "21")],
+    }
+    rows = [(text, *wanted) for wanted, several in texts.items() for text in several]
+    docs = spark.createDataFrame([(i, text) for i, (text, *_) in enumerate(rows)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, written), (2, second), (3, "They will go on.")], "item_id int, text string")
+    found = sorted((r["doc_id"], r["item_id"], r["changed_slots"]) for r in contaminated(docs, items).collect())
+    assert found == [(i, *wanted) for i, (_, *wanted) in enumerate(rows)]
