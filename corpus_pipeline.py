@@ -23,11 +23,16 @@ from portfolake.llm.tables import kept, read_table, row_key
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language: null texts and those without a letter."""
+    """Drops documents without a language, null texts and those without a letter, and fills in missing languages.
+
+    If no document has a ``lang`` to learn from, it stays null.
+    """
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
     found = identify_languages(docs.select(rest, "text"), docs, keep=("rest", "text"))
-    known = found.filter(F.col("lang_pred") != UNDETERMINED)
-    return known.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in docs.columns])
+    known = found.filter((F.col("lang_pred") != UNDETERMINED) | F.col("score").isNull())
+    columns = {c: F.col("rest")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
+    columns["lang"] = F.coalesce(columns["lang"], F.nullif("lang_pred", F.lit(UNDETERMINED)))
+    return known.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

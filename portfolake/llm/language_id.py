@@ -190,11 +190,13 @@ def labelled_sample(labelled: DataFrame) -> list[tuple[str, str]]:
     return [(r["text"], r["lang"]) for r in rows.select("text", "lang").collect()]
 
 
-def predict(texts: list[str | None], model: Model, words: Vocabulary, memory: dict) -> tuple[list[str], np.ndarray]:
+def predict(
+    texts: list[str | None], model: Model, words: Vocabulary, memory: dict
+) -> tuple[list[str], Sequence[float | None]]:
     """Language and score of every text.  ``memory`` keeps word scores between calls."""
     k = len(model.languages)
     if not k:
-        return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        return [UNDETERMINED] * len(texts), [None if any(map(str.isalpha, t or "")) else 0.0 for t in texts]
     known = len(memory.get("scores", ()))
     sequences = [words.sequence(t or "") for t in texts]
     sizes = np.array(words.sizes)
@@ -217,9 +219,10 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, keep: Sequence
     """The columns ``keep``, lang_pred and score for every row of ``documents``, which needs a ``text``.
 
     The model is fitted to ``labelled`` (text and lang; null values are left
-    out).  Texts that are null or have no letter, and all texts if nothing is
-    labelled, are 'und' with score 0.  Repeated rows give repeated results, and
-    ties go to the first language in alphabetical order.  Other columns are ignored.
+    out).  Texts that are null or have no letter are 'und' with score 0.  If
+    nothing is labelled, all others are 'und' too, but without a score: they have
+    a language, only no model to tell which.  Repeated rows give repeated results,
+    and ties go to the first language in alphabetical order.  Other columns are ignored.
     """
     model = fit(labelled_sample(labelled))
 

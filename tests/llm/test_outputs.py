@@ -138,3 +138,14 @@ def test_pipeline_stages(spark, data_root):
         assert docs.dtypes == columns and 0.5 * before < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, source)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_pipeline_keeps_documents_without_language_labels(spark):
+    # Texts made up for the test.
+    rows = [(1, "the cat and the dog", None), (2, "12 - 34", None), (3, None, None), (4, "der Hund und die Katze", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id")
+    assert [tuple(r) for r in kept.collect()] == [rows[0], rows[3]]
+    labelled = docs.union(spark.createDataFrame([(5, "the dog and the cat", "en"), (6, "die Katze und der Hund", "de")], docs.schema))
+    kept = corpus_pipeline.keep_known_languages(spark, labelled, "").orderBy("doc_id")
+    assert [(r["doc_id"], r["lang"]) for r in kept.collect()] == [(1, "en"), (4, "de"), (5, "en"), (6, "de")]
