@@ -169,21 +169,32 @@ def fit(sample: list[tuple[str, str]], seed: int = 7) -> Model:
 
 
 def labelled_sample(labelled: DataFrame) -> list[tuple[str, str]]:
-    """At most ``SAMPLE_DOCUMENTS`` stretches of text per language, picked by a hash of the text."""
-    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    """At most ``SAMPLE_DOCUMENTS`` stretches of text per language, picked by a hash of the text.
+
+    Copies count as one text, so that they neither fill the sample nor keep others out of it.
+    """
+    labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("text_id"))
+    texts = labelled.select("lang", "text_id").distinct()
+    sizes = {r["lang"]: r["n"] for r in texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return []
     # About twice as many as needed pass the first cut, so that only few rows are ranked.
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, 2 * SAMPLE_DOCUMENTS / n)])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    chance = F.pmod("text_id", F.lit(1_000_003))
     words = F.split("text", r"\s+")
     start = 1 + F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.lit(1), F.size("words") - SAMPLE_WORDS + 1))
     picked = (
         labelled.withColumn("chance", chance)
         .filter(F.col("chance") < 1_000_003 * share[F.col("lang")])
         .withColumn("words", words)
-        .select("lang", "chance", F.array_join(F.slice("words", start.cast("int"), SAMPLE_WORDS), " ").alias("text"))
+        .select(
+            "lang",
+            "chance",
+            "text_id",
+            F.array_join(F.slice("words", start.cast("int"), SAMPLE_WORDS), " ").alias("text"),
+        )
+        .distinct()
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "text"))
     rows = picked.withColumn("place", place).filter(F.col("place") <= SAMPLE_DOCUMENTS).orderBy("lang", "place")

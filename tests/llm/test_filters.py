@@ -6,7 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from portfolake.llm.decontamination import contaminated
-from portfolake.llm.language_id import identify_languages
+from portfolake.llm.language_id import identify_languages, labelled_sample
 from portfolake.llm.quality_rules import quality_verdicts
 from portfolake.llm.url_rules import judge_urls
 
@@ -78,6 +78,15 @@ def test_languages_of_odd_texts(spark):
     assert identify_languages(docs.limit(0), docs).count() == 0
 
 
+def test_language_sample_counts_copies_once(spark):
+    """However often texts are copied, each is in the sample once, and no language is left out."""
+    # Texts made up for the test.
+    rows = [(f"{word} und der Hund", "de") for word in ("Katze", "Maus", "Vogel")] * 2000
+    rows += [("the cat and the dog", "en")] * 2000 + [(f"the cat and {i} dogs", "en") for i in range(100)]
+    sample = labelled_sample(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(sample) == sorted(set(rows))
+
+
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
