@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from portfolake.llm.numbering import numbered
 from portfolake.llm.tables import kept, schema_with
-from portfolake.llm.tokens import END_OF_TEXT, encoding, read_ranks
+from portfolake.llm.tokens import END_OF_TEXT, encoder, read_ranks
 
 WINDOWS = (1024, 512, 256, 128)
 STEP_TOKENS = 64 * 1024
@@ -52,7 +52,7 @@ def pieces(documents: DataFrame, tokenizer: str | None = None, windows: tuple[in
     ranks = read_ranks(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encode = encoder(ranks)
         for batch in batches:
             rows = []
             for i, text in enumerate(batch["text"].to_pylist()):

@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portfolake.llm.alignment import align_tokenizers
 from portfolake.llm.decontamination import contaminated
 from portfolake.llm.language_id import identify_languages
 from portfolake.llm.line_dedup import remove_repeated_lines
 from portfolake.llm.packing import pack
+from portfolake.llm.passages import remove_repeated_passages
 from portfolake.llm.quality_rules import quality_verdicts
 from portfolake.llm.simhash import near_duplicates
 from portfolake.llm.tables import read_table
 from portfolake.llm.training_order import write_training_order
 from portfolake.llm.url_rules import judge_urls
+from portfolake.llm.vector_codes import compress_vectors, with_label_errors
 from portfolake.session import new_run_folder
 
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -66,3 +69,20 @@ def simhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Documents that hold benchmark questions, re-parameterised ones included."""
     return contaminated(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code of every usable embedding, with what compression loses per vector and per label."""
+    found = with_label_errors(compress_vectors(read_table(spark, source_dir, "embeddings")))
+    return found.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", "codebooks_sha256")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of earlier ones, and a digest of the others."""
+    found = remove_repeated_passages(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return align_tokenizers(read_table(spark, source_dir, "documents"))

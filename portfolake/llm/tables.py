@@ -47,11 +47,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text_id"))
 
 
-def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts batches into parts of about ``CHARACTERS_AT_ONCE`` in their ``text``; a longer text is a part of its own."""
+def in_parts(batches: Iterator[pa.RecordBatch], characters: int = CHARACTERS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cuts batches into parts of about so many ``characters`` in their ``text``; a longer text is a part of its own."""
     for batch in batches:
         lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // CHARACTERS_AT_ONCE, prepend=0))
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // characters, prepend=0))
         bounds = [0, *cuts[cuts > 0].tolist(), len(batch)]
         for start, end in zip(bounds, bounds[1:]):
             yield batch.slice(start, end - start)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import tiktoken
@@ -25,9 +27,34 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-@lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+#: White space as the split pattern knows it, in runs so long that the pattern's look-ahead could exhaust its stack.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+@lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={}
+        "bytes", pat_str=pattern, mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs}, special_tokens={}
     )
+
+
+def encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """A function from any text to its token ids; strings of special tokens are ordinary text.
+
+    The split pattern takes a run of white space as one piece, but leaves its
+    last character to a word that follows.  Very long runs are cut out that way
+    here, and the texts between them go through the pattern.
+    """
+    usual = encoding(ranks).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += usual(text[done : run.start()])
+            ids += encoding(ranks, "(?s:.+)").encode_ordinary(text[run.start() : end])
+            done = end
+        return ids + usual(text[done:]) if done else usual(text)
+
+    return encode

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from portfolake.llm.tables import kept
-from portfolake.llm.tokens import END_OF_TEXT, encoding, read_ranks
+from portfolake.llm.tokens import END_OF_TEXT, encoder, read_ranks
 
 SEQUENCE_IDS = 1024
 ID_BYTES = 2
@@ -73,7 +73,7 @@ def sequences(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     size = SEQUENCE_IDS - 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encode = encoder(ranks)
         rest, owners, place, doc_type = np.empty(0, "<u2"), [], 0, None
 
         def rows(ids: np.ndarray, docs: list, ends: np.ndarray) -> pa.RecordBatch:
