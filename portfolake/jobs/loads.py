@@ -9,21 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portfolake.jobs.common import landed, stored_instruments
+from portfolake.jobs.common import landed, new_store, stored_instruments
 from portfolake.operators.keys import first_per_key, insert_if_absent
 from portfolake.plans import fx, ingest, loads
 from portfolake.schemas import ARRIVAL_ORDER, TRADES
-from portfolake.session import new_run_folder
 from portfolake.sources.store import TableStore
 
 FIRST_HALF_END = "2020-07-01 00:00:00"
 FIRST_HALF_LAST_LANDING = "2020-06-30 23:59:59"
 
 
-def new_store(spark: SparkSession, label: str) -> TableStore:
-    return TableStore(spark, new_run_folder(spark, label))
-
-
 def _counts_df(spark: SparkSession, counts: list[ingest.LoadCounts]) -> DataFrame:
     return spark.createDataFrame(
         [(c.table_name, c.rows_read, c.rows_rejected, c.rows_skipped, c.rows_stored) for c in counts],

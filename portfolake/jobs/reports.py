@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portfolake.jobs.common import stored_tables
+from portfolake.jobs.common import computed_once, new_store, stored_tables
+from portfolake.plans import ingest, rollups
 from portfolake.plans import portfolio as pf
-from portfolake.plans import rollups
+from portfolake.sources.store import TableStore
 
 
 def portfolio_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -25,6 +26,24 @@ def portfolio_in_currency(spark: SparkSession, source_dir: str) -> DataFrame:
     return pf.portfolio_in_currency(perf, s.prefixes, s.currencies)
 
 
+def answered_from_store(store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """The performance report and the report in preferred currencies, from stored tables alone."""
+    performance = pf.portfolio_performance(
+        store.read("trades"), store.read("prices"), store.read("instruments"), ordered=False
+    )
+    # Both reports need the performance figures, so they are computed once.
+    performance = computed_once(performance, "performance-report")
+    in_currency = pf.portfolio_in_currency(performance, store.read("prefixes"), store.read("currencies"))
+    return pf.order_report(performance), in_currency
+
+
+def reports_from_files(spark: SparkSession, folder: str, payload_glob: str = "*.json") -> DataFrame:
+    """Loads delivered files into a new store and answers both reports from it; returns the one in currencies."""
+    store = new_store(spark, "reports-from-files")
+    ingest.load_delivery(store, folder, payload_glob=payload_glob)
+    return answered_from_store(store)[1]
+
+
 def net_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current holdings per customer and instrument; oversold pairs left out."""
     s = stored_tables(spark, source_dir)

@@ -1,11 +1,11 @@
 """Exchange-rate payloads: parse, flatten, validate, store.
 
-A payload body is parsed once into a VARIANT (``try_parse_json``), which
-tells apart a missing body, text that is not JSON, and JSON that has no
-object member ``data``.  Only ``data`` is used: a map from date to a map
-from currency to rate.  Rates may be JSON numbers or numeric strings; they
-are read as text and cast to ``decimal(18,8)``, so one bad rate never spoils
-the rest of its payload.
+A payload body is an object whose member ``data`` maps dates to maps from
+currency to rate.  It is parsed into that declared shape, which skips all other
+members.  The parts below ``data`` are first kept as text and parsed on their
+own, so one bad day or rate never spoils the rest, and a body may have any size
+that fits a row.  Rates may be JSON numbers or numeric strings; they are read as
+text and cast to ``decimal(18,8)``.  Of a repeated member the last one counts.
 """
 
 from __future__ import annotations
@@ -25,26 +25,44 @@ from portfolake.schemas import (
 PAYLOAD_REASONS = ("body_missing", "body_not_json", "no_data_member")
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Adds ``payload_reason`` (null for a usable body) and ``data`` (map date -> variant)."""
-    v = F.try_parse_json(F.col("body"))
-    data = F.try_variant_get(v, "$.data", "map<string,variant>")
-    return (
-        payloads.select("payload_id", "requested_at", "body")
-        .withColumn("_v", v)
-        .withColumn("data", data)
-        .withColumn(
-            "payload_reason",
-            F.when(F.col("body").isNull(), F.lit("body_missing"))
-            .when(F.col("_v").isNull(), F.lit("body_not_json"))
-            .when(F.col("data").isNull(), F.lit("no_data_member")),
+#: Only standard JSON counts.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+
+
+def last_of_each(members: Column) -> Column:
+    """The entries of a parsed JSON object; of those with the same name, the last one."""
+
+    def in_order(m: Column) -> Column:
+        placed = F.transform(F.map_entries(m), lambda x, i: F.struct(x["key"].alias("key"), i.alias("i"), x["value"].alias("value")))
+        return F.array_sort(placed)
+
+    def without_earlier(sorted_entries: Column) -> Column:
+        following = F.concat(F.slice(F.transform(sorted_entries, lambda x: x["key"]), 2, F.size(sorted_entries)), F.array(F.lit(None).cast("string")))
+        marked = F.arrays_zip(sorted_entries.alias("entry"), following.alias("next"))
+        return F.transform(
+            F.filter(marked, lambda x: ~x["entry"]["key"].eqNullSafe(x["next"])),
+            lambda x: F.struct(x["entry"]["key"].alias("key"), x["entry"]["value"].alias("value")),
         )
-        .drop("_v", "body")
-    )
 
+    repeated = F.size(F.array_distinct(F.map_keys(members))) < F.size(members)
+    return F.when(repeated, without_earlier(in_order(members))).otherwise(F.map_entries(members))
 
-def _rate_text(r: Column) -> Column:
-    return F.when(~F.is_variant_null(r), F.try_variant_get(r, "$", "string"))
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """Adds ``payload_reason`` (null for a usable body) and ``data`` (map from date to the day's JSON text)."""
+    parsed = payloads.select("payload_id", "requested_at", "body").withColumn(
+        "_parsed", F.from_json("body", "data map<string,string>, bad string", JSON_OPTIONS)
+    )
+    # What doesn't have the shape may still be JSON, such as a list; such bodies are few and short.
+    not_json = F.col("_parsed.bad").isNotNull() & F.try_parse_json("body").isNull()
+    # The parser stops at the object's end and would accept anything behind it.
+    goes_on = F.col("_parsed.data").isNotNull() & ~F.rtrim("body", F.lit(" \t\r\n")).endswith("}")
+    reason = (
+        F.when(F.col("body").isNull(), F.lit("body_missing"))
+        .when(not_json | goes_on | (F.trim("body") == ""), F.lit("body_not_json"))
+        .when(F.col("_parsed.data").isNull(), F.lit("no_data_member"))
+    )
+    return parsed.select("payload_id", "requested_at", F.col("_parsed.data").alias("data"), reason.alias("payload_reason"))
 
 
 def entries(parsed: DataFrame) -> DataFrame:
@@ -54,23 +72,21 @@ def entries(parsed: DataFrame) -> DataFrame:
     a number or a numeric string.
     """
     days = parsed.filter(F.col("payload_reason").isNull()).select(
-        "payload_id", "requested_at", F.explode("data").alias("date", "_day")
+        "payload_id", "requested_at", F.explode(last_of_each(F.col("data"))).alias("_day")
     )
     rates = days.select(
         "payload_id",
         "requested_at",
-        "date",
-        F.explode(F.try_variant_get(F.col("_day"), "$", "map<string,variant>")).alias(
-            "currency", "_r"
-        ),
+        F.col("_day.key").alias("date"),
+        F.explode(last_of_each(F.from_json("_day.value", "map<string,string>", JSON_OPTIONS))).alias("_rate"),
     )
     return rates.select(
         "payload_id",
         "requested_at",
         "date",
-        "currency",
-        (F.col("_r").isNull() | F.is_variant_null(F.col("_r"))).alias("rate_is_null"),
-        _rate_text(F.col("_r")).try_cast(RATE).alias("rate"),
+        F.col("_rate.key").alias("currency"),
+        F.col("_rate.value").isNull().alias("rate_is_null"),
+        F.col("_rate.value").try_cast(RATE).alias("rate"),
     )
 
 

@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 
 from portfolake.operators.keys import first_per_key, skip_stored
 from portfolake.plans import fx, loads
-from portfolake.schemas import ARRIVAL_ORDER, DEFAULT_BASE_CURRENCY, DEFAULT_FX_RANGE, TRADES
+from portfolake.schemas import ARRIVAL_ORDER, DEFAULT_BASE_CURRENCY, DEFAULT_FX_RANGE, DELIVERIES, TRADES
+from portfolake.sources.csv_files import read_csv_by_header
+from portfolake.sources.json_files import read_payload_files
 from portfolake.sources.store import TableStore
 
 
@@ -123,6 +125,31 @@ def load_market(
     ]
 
 
+def load_delivery(
+    store: TableStore, folder: str, feeds: tuple[str, ...] = tuple(DELIVERIES), payload_glob: str = "*.json"
+) -> list[LoadCounts]:
+    """Loads a folder of delivered files: one sub-folder of headed CSV files per feed, and ``fx_payloads`` with responses.
+
+    Instruments come before the feeds that refer to them.  Lines whose cells
+    don't match their header are written to the rejects of ``<feed>_lines``.
+    Loading the same files again stores nothing new, except for prefixes, which
+    have no key.
+    """
+    label = run_label()
+    store.create_missing()
+    keyed = {"instruments": load_instruments, "prices": load_prices, "trades": load_trades, "prefixes": load_prefixes}
+    counts = []
+    for feed in feeds:
+        if feed == "fx_payloads":
+            counts.append(load_fx_rates(store, read_payload_files(store.spark, f"{folder}/{feed}", payload_glob), label))
+        else:
+            text = store.specs[feed].text_as_empty
+            rows, ragged = read_csv_by_header(store.spark, f"{folder}/{feed}", DELIVERIES[feed], text)
+            store.write_rejects(f"{feed}_lines", ragged, label)
+            counts.append(keyed[feed](store, rows, label))
+    return counts
+
+
 # -- landing by landing ----------------------------------------------------------
 
 

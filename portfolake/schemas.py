@@ -139,6 +139,16 @@ PROVENANCE: dict[str, tuple[str, ...]] = {
     "trades": ("source_file", "line_no", "landed_at"),
 }
 
+# Columns of the delivered CSV files, besides source_file; rate responses are JSON files.
+_LINE = T.StructField("line_no", T.LongType())
+DELIVERIES: dict[str, T.StructType | None] = {
+    "instruments": T.StructType([*INSTRUMENTS.schema.fields, _LINE]),
+    "prices": T.StructType([*PRICES.schema.fields, _LINE]),
+    "trades": T.StructType([*TRADES.schema.fields, _LINE, T.StructField("landed_at", T.TimestampNTZType())]),
+    "prefixes": PREFIXES.schema,
+    "fx_payloads": None,
+}
+
 FX_PAYLOADS = T.StructType(
     [
         T.StructField("payload_id", T.LongType()),
