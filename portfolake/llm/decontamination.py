@@ -9,8 +9,10 @@ copies in other case.  Windows of
 by chance, each stretch of the document that may be a copy is judged by itself,
 and its slots are compared: wherever the question repeats a value, the stretch
 must repeat the one it has in its place, and different values must stay
-different.  Windows that break this are not counted.  A document is contaminated
-if one stretch holds at least ``MIN_SHARE`` of a question's windows.
+different.  Windows that break this are not counted.  A window of nothing but
+placeholders says nothing by itself, so it has to have the same values.  A
+document is contaminated if one stretch holds at least ``MIN_SHARE`` of a
+question's windows.
 
 The questions go to the tasks in blocks of bounded size and each block is
 compared with whole texts where they lie, so no document is shuffled.
@@ -18,6 +20,7 @@ compared with whole texts where they lie, so no document is shuffled.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -77,12 +80,13 @@ class Words(dict):
     a sentence, and elsewhere.  There, a capitalised word is a name, otherwise
     it is what the questions' ``vocabulary`` has it as.  Capitalised words
     outside the vocabulary are names in both places, others have code 0, and
-    tokens without letter or digit -1.
+    tokens without letter or digit -1.  Behind the codes come whether the word
+    ends a sentence and a number for its value.
     """
 
     def __init__(self, vocabulary: dict[str, int]) -> None:
         self.vocabulary = vocabulary
-        self.codes: list[tuple[int, int, bool]] = []
+        self.codes: list[tuple[int, int, bool, int]] = []
 
     def __missing__(self, raw: str) -> int:
         word = raw.strip(EDGES)
@@ -97,7 +101,7 @@ class Words(dict):
             capital = word[0].isupper()
             known = self.vocabulary.get(plain, NAME if capital else 0)
             code = (known, NAME if capital else known)
-        self.codes.append((*code, raw[-1] in ".!?:"))
+        self.codes.append((*code, raw[-1] in ".!?:", NAME + 1 + zlib.crc32(amount(plain).encode())))
         self[raw] = len(self.codes) - 1
         return self[raw]
 
@@ -121,16 +125,16 @@ def question_words(texts: list[str]) -> dict[str, int]:
 def templates(texts: list[str], words: Words) -> tuple[np.ndarray, list[list[str]], np.ndarray]:
     """Template codes of all texts, with a 0 after each; their raw words; where each text starts.
 
-    The second row of codes is without regard to capitals.
+    The second row of codes is without regard to capitals, the third has the words' values.
     """
     raw = [text.replace("\n", " . ").split() for text in texts]
     ids = [np.fromiter(map(words.__getitem__, r), np.int64, len(r)) for r in raw]
-    table = np.array([*words.codes, (0, 0, True)], np.int64).reshape(-1, 3)
+    table = np.array([*words.codes, (0, 0, True, 0)], np.int64)
     stop = len(table) - 1
     joined = np.concatenate([x for i in ids for x in (i, [stop])]) if ids else np.empty(0, np.int64)
     begins = np.concatenate([[1], table[joined[:-1], 2]]).astype(bool) if len(joined) else np.empty(0, bool)
     caseless = table[joined, 0]
-    return np.stack([np.where(begins, caseless, table[joined, 1]), caseless]), raw, np.cumsum([0, *(len(r) + 1 for r in raw)])
+    return np.stack([np.where(begins, caseless, table[joined, 1]), caseless, table[joined, 3]]), raw, np.cumsum([0, *(len(r) + 1 for r in raw)])
 
 
 def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,10 +145,12 @@ def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     places = np.flatnonzero(codes[0] >= 0)
     if len(places) < WINDOW:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, WINDOW), np.int64)
-    cased, caseless = np.lib.stride_tricks.sliding_window_view(codes[:, places].astype(np.uint64), WINDOW, axis=1)
+    cased, caseless, values = np.lib.stride_tricks.sliding_window_view(codes[:, places].astype(np.uint64), WINDOW, axis=1)
     good = np.flatnonzero((cased > 0).all(1))
     again = good[(cased[good] != caseless[good]).any(1)]
     windows, numbers = np.concatenate([cased[good], caseless[again]]), np.concatenate([good, again])
+    only_slots = (windows <= NAME).all(1)
+    windows[only_slots] = values[numbers[only_slots]]
     mixed = np.zeros(len(numbers), np.uint64)
     for k in range(WINDOW):
         mixed = (mixed ^ windows[:, k]) * np.uint64(0x9E3779B97F4A7C15)

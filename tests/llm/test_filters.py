@@ -187,3 +187,12 @@ def test_copies_in_other_words_for_numbers_and_other_case(spark):
     items = spark.createDataFrame([(1, written), (2, second), (3, "They will go on.")], "item_id int, text string")
     found = sorted((r["doc_id"], r["item_id"], r["changed_slots"]) for r in contaminated(docs, items).collect())
     assert found == [(i, *wanted) for i, (_, *wanted) in enumerate(rows)]
+
+
+def test_number_tables_are_no_copies_of_a_number_series(spark):
+    # Made up for the test: a series, a long table of other numbers, and a text that repeats the series.
+    series = "Which number comes next: " + " ".join(str(n * n) for n in range(1, 40))
+    table = " ".join(str((n * 7919) % 10007) for n in range(50_000))
+    docs = spark.createDataFrame([(1, table), (2, f"intro {series}"), (3, f"{table} {series}")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, series)], "item_id int, text string")
+    assert sorted(r["doc_id"] for r in contaminated(docs, items).collect()) == [2, 3]

@@ -80,6 +80,17 @@ def test_training_order_round_trip(spark):
     assert {r["slot"]: r["ids"] for r in later} == {s: x for s, x in read.items() if s >= 7}
 
 
+def test_training_order_keeps_all_ids_in_place(spark):
+    rows, docs = documents(spark)
+    folder = tempfile.mkdtemp(prefix="order-") + "/shards"
+    n = write_training_order(docs.coalesce(1), folder, key=7).count()
+    read = {r["slot"]: r["ids"] for r in read_from(spark, folder).collect()}
+    # Put back in order, the sequences are the ids of all documents in a row; each has a closing 0 of its own.
+    found = [i for slot in slots(np.arange(n), n, 7) for i in read[slot][:-1]]
+    wanted = [i for _, t in rows for i in token_ids(t)]
+    assert found[: len(wanted)] == wanted and not any(found[len(wanted) :])
+
+
 def test_archive_round_trip(spark):
     """ARC files of both versions, made up for the test, with bytes that are no text and a copied payload."""
     first, second, picture = b"<p>" + b"same " * 40, b"line\r\n\r\nWARC/1.0\r\n", bytes(range(256))
