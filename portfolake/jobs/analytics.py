@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portfolake.jobs.common import stored_tables
-from portfolake.plans import lots, sketches
+from portfolake.jobs.common import computed_once, stored_tables
+from portfolake.plans import holdings, lots, risk, sketches, timeseries
 
 
 def fifo_realized_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -13,9 +13,16 @@ def fifo_realized_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
     return lots.fifo_realized_pnl(stored_tables(spark, source_dir).trades)
 
 
+def capital_gains_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sale with the lots it consumed: cost, proceeds and gain in the customer's preferred currency."""
+    s = stored_tables(spark, source_dir, used_often=("trades",))
+    rates = computed_once(timeseries.fx_rates_filled(s.currencies), "daily-rates")
+    return lots.capital_gains(s.trades, s.prefixes, rates)
+
+
 def average_cost_basis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moving average cost and realised profit per position, trade by trade."""
-    return lots.average_cost_basis(stored_tables(spark, source_dir).trades)
+    return lots.average_cost_basis(stored_tables(spark, source_dir, used_often=("trades",)).trades)
 
 
 def approx_distinct_customers_per_instrument(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,7 +69,16 @@ def trade_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly time-weighted return per customer, neutral to the timing of flows."""
-    from portfolake.plans import timeseries
-
     s = stored_tables(spark, source_dir, used_often=("prices", "trades"))
     return timeseries.time_weighted_return(s.trades, s.prices)
+
+
+def portfolio_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-day value at risk and expected shortfall of every customer, from the year's daily returns."""
+    s = stored_tables(spark, source_dir, used_often=("prices",))
+    return risk.value_at_risk(s.trades, s.prices)
+
+
+def also_held_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every instrument, the ten others that its holders most often hold too."""
+    return holdings.also_held(stored_tables(spark, source_dir).trades)

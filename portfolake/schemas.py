@@ -119,8 +119,14 @@ TRADE_LANDINGS = TableSpec(
     key=TRADES.key,
 )
 
+# Trades that failed a check, as delivered, waiting for the check to pass.
+TRADE_QUARANTINE = TableSpec(
+    name="trade_quarantine",
+    schema=T.StructType([*TRADE_LANDINGS.schema.fields, T.StructField("reasons", T.ArrayType(T.StringType()))]),
+)
+
 STORED_TABLES: dict[str, TableSpec] = {
-    s.name: s for s in (INSTRUMENTS, PRICES, TRADES, CURRENCIES, PREFIXES, TRADE_LANDINGS)
+    s.name: s for s in (INSTRUMENTS, PRICES, TRADES, CURRENCIES, PREFIXES, TRADE_LANDINGS, TRADE_QUARANTINE)
 }
 
 # Arrival order of each landed input: the first row of a key in this order is

@@ -7,6 +7,9 @@ then published with a single directory rename, so readers see a batch
 either whole or not at all.  A batch whose folder already exists is not
 written again, which makes a re-run after a crash resume where it stopped.
 
+A batch can also replace all earlier ones of its table: it carries a list of
+their labels, so that one rename both shows it and hides them.  Their files stay.
+
 The rename is atomic on HDFS and local/POSIX file systems.  On object stores
 without atomic rename, use a transactional table format instead.
 """
@@ -22,6 +25,8 @@ from pyspark.sql import types as T
 from portfolake.schemas import STORED_TABLES, TableSpec
 
 BATCH_COLUMN = "batch"
+#: Ends the label of a batch that replaces others, whose labels are in this file of its folder.
+REPLACING, REPLACED = "+replacing", "_replaced"
 
 
 class TableStore:
@@ -71,13 +76,28 @@ class TableStore:
         if not self.committed_batches(name):
             return self.spark.createDataFrame([], spec.schema)
         schema = T.StructType([*spec.schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
+        labels = self._current_batches(name) if label == "*" else [label]
         df = (
             self.spark.read.schema(schema)
             .option("basePath", path)
-            .parquet(f"{path}/{BATCH_COLUMN}={label}")
+            .parquet(*[f"{path}/{BATCH_COLUMN}={x}" for x in labels])
         )
         return df.select(*spec.columns)
 
+    def _current_batches(self, name: str) -> list[str]:
+        """The batches that make up the table: ``*`` for all, unless some were replaced."""
+        labels = self.committed_batches(name)
+        replacing = [x for x in labels if x.endswith(REPLACING)]
+        if not replacing:
+            return ["*"]
+        replaced = set()
+        for label in replacing:
+            fs, path = self._fs(f"{self.batch_path(name, label)}/{REPLACED}")
+            listed = fs.open(path)
+            replaced |= set(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(listed, "UTF-8").split("\n"))
+            listed.close()
+        return sorted(labels - replaced)
+
     def committed_batches(self, name: str) -> set[str]:
         """Labels of the batches published so far (a folder listing, no data read)."""
         path = self.table_path(name)
@@ -116,6 +136,19 @@ class TableStore:
             return False
         return self.publish(name, self.stage(name, df, label), label)
 
+    def replace(self, name: str, df: DataFrame, label: str) -> bool:
+        """Makes ``df`` the whole content of the table; it may be read from that table."""
+        label += REPLACING
+        if self._exists(self.batch_path(name, label)):
+            return False
+        before = sorted(self.committed_batches(name))
+        staging = self.stage(name, df, label)
+        fs, path = self._fs(f"{staging}/{REPLACED}")
+        out = fs.create(path)
+        out.write(bytearray("\n".join(before).encode()))
+        out.close()
+        return self.publish(name, staging, label)
+
     def stage_many(self, name: str, df: DataFrame, label_col: str) -> str:
         """Writes several batches in one job, one staged sub-folder per label."""
         staging = f"{self.table_path(name)}/_staging/multi-{uuid.uuid4().hex[:12]}"
