@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portfolake.jobs.common import stored_tables
+from portfolake.jobs.common import computed_once, stored_tables
 from portfolake.plans import portfolio as pf
+from portfolake.plans import statements
 from portfolake.plans import timeseries as ts
 
 AS_OF_TRADES_BEFORE = "2020-07-01"
@@ -73,3 +74,17 @@ def portfolio_performance_as_of(spark: SparkSession, source_dir: str) -> DataFra
     )
     prices = s.prices.filter(F.col("date") <= AS_OF_LAST_PRICE_DATE)
     return pf.portfolio_performance(trades, prices, s.instruments)
+
+
+def monthly_account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Opening and closing value, purchases, sales, gain and positions of every customer and month of 2020."""
+    s = stored_tables(spark, source_dir, used_often=("trades",))
+    return statements.monthly_statements(s.trades, s.prices)
+
+
+def currency_effect_on_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer's return in the preferred currency, split into what prices and what exchange rates brought."""
+    s = stored_tables(spark, source_dir, used_often=("trades",))
+    rates = computed_once(s.currencies, "rates")
+    preferred = pf.preferred_currencies(s.trades.select("customer_id").distinct(), s.prefixes, rates)
+    return statements.currency_effect(s.trades, s.prices, preferred, ts.fx_rates_filled(rates))

@@ -27,6 +27,12 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     )
 
 
+def last_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The latest row of every key in arrival order."""
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_last_rank", F.row_number().over(w)).filter("_last_rank = 1").drop("_last_rank")
+
+
 def rank_within_key(df: DataFrame, key: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Adds the 1-based arrival rank of every row within its key."""
     w = Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_last() for c in order])

@@ -58,7 +58,7 @@ def _load_keyed(
     rejects_path = store.write_rejects(table, loads.rejects(validated, table), label)
     valid = loads.text_as_empty(validated.filter(loads.is_valid()), spec)
     first = first_per_key(valid, spec.key, ARRIVAL_ORDER[table])
-    new_rows = skip_stored(first, store.read(table), spec.key).select(*spec.columns)
+    new_rows = skip_stored(first, store.read_near(table, validated), spec.key).select(*spec.columns)
     read = validated.count()
     rejected = store.spark.read.parquet(rejects_path).count()
     stored = _publish_counted(store, table, new_rows, label)
@@ -214,5 +214,5 @@ def stage_landings(store: TableStore, landed: DataFrame, group: list[str]) -> st
     valid = loads.text_as_empty(validated.filter(loads.is_valid()), TRADES)
     first = first_per_key(valid, TRADES.key, ARRIVAL_ORDER["trades"])
     # One file per landing folder: hash-partition the new rows by landing.
-    new_rows = skip_stored(first, store.read("trades"), TRADES.key).repartition("_landing")
+    new_rows = skip_stored(first, store.read_near("trades", batch), TRADES.key).repartition("_landing")
     return store.stage_many("trades", new_rows, "_landing")

@@ -27,6 +27,8 @@ class TableSpec:
     text_as_empty: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_length: dict[str, int] = field(default_factory=dict)
+    #: A key column whose values rise with the time of delivery, more or less.
+    rises_with_time: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -62,6 +64,7 @@ PRICES = TableSpec(
     text_as_empty=("date",),
     required=("price", "instrument_id"),
     max_length={"date": 8},
+    rises_with_time="date",
 )
 
 TRADES = TableSpec(
@@ -79,6 +82,7 @@ TRADES = TableSpec(
     key=("customer_id", "execution_time"),
     text_as_empty=("execution_time", "direction"),
     required=("execution_size", "execution_price", "instrument_id"),
+    rises_with_time="execution_time",
 )
 
 CURRENCIES = TableSpec(

@@ -7,8 +7,8 @@ then published with a single directory rename, so readers see a batch
 either whole or not at all.  A batch whose folder already exists is not
 written again, which makes a re-run after a crash resume where it stopped.
 
-A batch can also replace all earlier ones of its table: it carries a list of
-their labels, so that one rename both shows it and hides them.  Their files stay.
+A batch can also replace earlier ones of its table: it carries a list of their
+labels, so that one rename both shows it and hides them.  Their files stay.
 
 The rename is atomic on HDFS and local/POSIX file systems.  On object stores
 without atomic rename, use a transactional table format instead.
@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,20 +69,37 @@ class TableStore:
                 created.append(name)
         return created
 
-    def read(self, name: str, label: str = "*") -> DataFrame:
-        """The stored rows of a table, or those of one batch."""
+    def read(self, name: str, *labels: str) -> DataFrame:
+        """The stored rows of a table, or those of some batches."""
+        return self._with_batch(name, *labels).select(*self.specs[name].columns)
+
+    def batches_with(self, name: str, condition: Column) -> list[str]:
+        """Labels of the table's batches that hold a row for which ``condition`` is true."""
+        found = self._with_batch(name).filter(condition).select(BATCH_COLUMN).distinct()
+        return sorted(r[0] for r in found.collect())
+
+    def _with_batch(self, name: str, *labels: str) -> DataFrame:
         spec = self.specs[name]
         path = self.table_path(name)
         if not self.committed_batches(name):
-            return self.spark.createDataFrame([], spec.schema)
+            return self.spark.createDataFrame([], spec.schema).withColumn(BATCH_COLUMN, F.lit(""))
         schema = T.StructType([*spec.schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
-        labels = self._current_batches(name) if label == "*" else [label]
-        df = (
-            self.spark.read.schema(schema)
-            .option("basePath", path)
-            .parquet(*[f"{path}/{BATCH_COLUMN}={x}" for x in labels])
-        )
-        return df.select(*spec.columns)
+        paths = [f"{path}/{BATCH_COLUMN}={x}" for x in labels or self._current_batches(name)]
+        return self.spark.read.schema(schema).option("basePath", path).parquet(*paths)
+
+    def read_near(self, name: str, batch: DataFrame) -> DataFrame:
+        """The stored rows whose keys ``batch`` may hold.
+
+        A delivery covers a short time, give or take late rows.  Reading only
+        keys from that time lets Parquet skip the files of all others, so adding
+        to a long history costs no more than adding to a short one.
+        """
+        column, stored = self.specs[name].rises_with_time, self.read(name)
+        if column is None or not self.committed_batches(name):
+            return stored
+        known = F.col(column) != ""
+        low, high = batch.filter(known).agg(F.min(column), F.max(column)).first()
+        return stored.filter(F.col(column).between(F.lit(low), F.lit(high)) | ~known)
 
     def _current_batches(self, name: str) -> list[str]:
         """The batches that make up the table: ``*`` for all, unless some were replaced."""
@@ -136,12 +153,12 @@ class TableStore:
             return False
         return self.publish(name, self.stage(name, df, label), label)
 
-    def replace(self, name: str, df: DataFrame, label: str) -> bool:
-        """Makes ``df`` the whole content of the table; it may be read from that table."""
+    def replace(self, name: str, df: DataFrame, label: str, batches: list[str] | None = None) -> bool:
+        """Puts ``df`` in the place of some ``batches``, or of the whole table; it may be read from them."""
         label += REPLACING
         if self._exists(self.batch_path(name, label)):
             return False
-        before = sorted(self.committed_batches(name))
+        before = sorted(self.committed_batches(name)) if batches is None else batches
         staging = self.stage(name, df, label)
         fs, path = self._fs(f"{staging}/{REPLACED}")
         out = fs.create(path)

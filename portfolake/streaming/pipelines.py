@@ -100,7 +100,7 @@ def _keyed_ingest(store: TableStore, table: str, checkpoint: str, validate: Call
         store.write_rejects(table, loads.rejects(validated, table), label)
         valid = loads.text_as_empty(validated.filter(loads.is_valid()), spec)
         first = first_per_key(valid, spec.key, ARRIVAL_ORDER[table])
-        new = skip_stored(first, store.read(table), spec.key)
+        new = skip_stored(first, store.read_near(table, batch), spec.key)
         if table == "trades":
             new = new.persist()
             store.commit("trade_landings", new, label)

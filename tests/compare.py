@@ -28,6 +28,8 @@ def _norm(v, places: int):
         return round(v, places)
     if isinstance(v, Decimal):
         return round(float(v), places)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     return v

@@ -141,3 +141,48 @@ def test_delivered_files_are_loaded_once_whatever_their_columns_order(spark, sto
     again = ingest.load_delivery(store, folder, feeds=("instruments", "prices", "trades", "fx_payloads"))
     assert [c.rows_stored for c in again] == [0, 0, 0, 0]
     assert {t: sorted(map(str, store.read(t).collect())) for t in store.specs} == before
+
+
+def test_a_withdrawn_file_leaves_no_trace(spark, store):
+    rows = [
+        trade(1, "t1", 5, "2020-01-01"),
+        trade(1, "t2", 5, "2020-01-02"),
+        trade(1, "t1", 5, "2020-01-02", size=3),
+        trade(2, "t1", 5, "2020-01-02", size=None),
+        trade(1, "t2", 5, "2020-01-03", size=8),
+        trade(1, "t2", 5, "2020-01-04", size=9),
+        trade(4, "t1", 7, "2020-01-04"),
+    ]
+    landed = spark.createDataFrame(rows, LANDED)
+    ingest.load_instruments(store, instruments(spark, 5))
+    for file in ("f2020-01-01", "f2020-01-02", "f2020-01-03", "f2020-01-04"):
+        quarantine.load_trades(store, landed.filter(f"source_file = '{file}'"))
+    found = quarantine.withdraw_file(store, "f2020-01-02", landed).collect()
+    assert sorted((r["change"], r["execution_time"], r["execution_size"]) for r in found) == [("removed", "t2", D(1)), ("stored", "t2", D(8))]
+    assert sorted((r["execution_time"], r["execution_size"]) for r in store.read("trades").collect()) == [("t1", D(1)), ("t2", D(8))]
+    assert [r["customer_id"] for r in store.read("trade_quarantine").collect()] == [4]
+    assert quarantine.withdraw_file(store, "f2020-01-02", landed).count() == 0
+
+
+def test_a_delivery_reads_only_stored_keys_of_its_time(spark, store):
+    ingest.load_instruments(store, instruments(spark, 5))
+    first = [trade(1, f"2020-01-{d:02d} 10:00:00.000000", 5, "2020-01-31") for d in range(1, 31)] + [trade(1, "", 5, "2020-01-31")]
+    ingest.load_trades(store, spark.createDataFrame(first, LANDED))
+    again = spark.createDataFrame([first[4], first[-1], trade(1, "2020-03-01 10:00:00.000000", 5, "2020-03-02")], LANDED)
+    near = store.read_near("trades", again)
+    assert near.count() == 27 and "PushedFilters: [Or(And(GreaterThanOrEqual(execution_time,2020-01-05" in near._jdf.queryExecution().toString()
+    assert ingest.load_trades(store, again).rows_stored == 1
+
+
+def test_statements_carry_positions_and_values_over(spark):
+    from portfolake.plans.statements import monthly_statements
+
+    trades = [(1, "2020-10-05 00:00:00.000000", "BUY", D(4), D(10), 5), (1, "2020-12-05 00:00:00.000000", "SELL", D(4), D(15), 5)]
+    trades += [(1, "2020-12-06 00:00:00.000000", "BUY", D(1), D(7), 6), (1, "no time", "BUY", D(1), D(7), 5)]
+    prices = spark.createDataFrame([("20201001", D(11), 5), ("20201130", D(12), 5)], "date string, price decimal(18,6), instrument_id bigint")
+    found = sorted(tuple(r)[1:] for r in monthly_statements(spark.createDataFrame(trades, TRADES), prices).collect())
+    assert found == [
+        ("2020-10", D(0), D(40), D(0), D(4), D(44), [(5, D(4), D(11), D(44))]),
+        ("2020-11", D(44), D(0), D(0), D(4), D(48), [(5, D(4), D(12), D(48))]),
+        ("2020-12", D(48), D(7), D(60), D(5), D(0), [(6, D(1), None, None)]),
+    ]
