@@ -145,17 +145,18 @@ def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     places = np.flatnonzero(codes[0] >= 0)
     if len(places) < WINDOW:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, WINDOW), np.int64)
-    cased, caseless, values = np.lib.stride_tricks.sliding_window_view(codes[:, places].astype(np.uint64), WINDOW, axis=1)
+    cased, caseless = np.lib.stride_tricks.sliding_window_view(codes[:2, places].astype(np.uint64), WINDOW, axis=1)
     good = np.flatnonzero((cased > 0).all(1))
     again = good[(cased[good] != caseless[good]).any(1)]
     windows, numbers = np.concatenate([cased[good], caseless[again]]), np.concatenate([good, again])
-    only_slots = (windows <= NAME).all(1)
-    windows[only_slots] = values[numbers[only_slots]]
+    words = places[numbers[:, None] + np.arange(WINDOW)]
+    only_slots = np.flatnonzero(windows.max(1, initial=0) <= NAME)
+    windows[only_slots] = codes[2][words[only_slots]]
     mixed = np.zeros(len(numbers), np.uint64)
     for k in range(WINDOW):
         mixed = (mixed ^ windows[:, k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return mixed, numbers, places[numbers[:, None] + np.arange(WINDOW)]
+    return mixed, numbers, words
 
 
 class Questions:

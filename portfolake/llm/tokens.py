@@ -27,8 +27,10 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
-#: White space as the split pattern knows it, in runs so long that the pattern's look-ahead could exhaust its stack.
-LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+#: Runs of white space of this length are kept from the split pattern, whose look-ahead could exhaust its stack.
+LONG = 50_000
+#: White space as the pattern knows it.
+LONG_BLANK = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG)
 
 
 @lru_cache(maxsize=4)
@@ -49,12 +51,14 @@ def encoder(ranks: bytes) -> Callable[[str], list[int]]:
     usual = encoding(ranks).encode_ordinary
 
     def encode(text: str) -> list[int]:
+        if len(text) < LONG:
+            return usual(text)
         ids, done = [], 0
         for run in LONG_BLANK.finditer(text):
             end = run.end() - (run.end() < len(text))
             ids += usual(text[done : run.start()])
             ids += encoding(ranks, "(?s:.+)").encode_ordinary(text[run.start() : end])
             done = end
-        return ids + usual(text[done:]) if done else usual(text)
+        return ids + usual(text[done:])
 
     return encode
