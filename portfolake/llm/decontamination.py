@@ -2,40 +2,42 @@
 
 Texts are turned into templates: numbers, units and names become typed
 placeholders, all other words are lower-cased and lose their punctuation.  A
-question whose numbers were changed still has the same template.  As capitals
-tell names from words, texts are also read without regard to them, which finds
-copies in other case.  Windows of
-``WINDOW`` template words are looked up by hash.  Since placeholders also match
-by chance, each stretch of the document that may be a copy is judged by itself,
-and its slots are compared: wherever the question repeats a value, the stretch
-must repeat the one it has in its place, and different values must stay
-different.  Windows that break this are not counted.  A window of nothing but
-placeholders says nothing by itself, so it has to have the same values.  A
-document is contaminated if one stretch holds at least ``MIN_SHARE`` of a
-question's windows.
-
-The questions go to the tasks in blocks of bounded size and each block is
-compared with whole texts where they lie, so no document is shuffled.
+question whose numbers were changed still has the same template.  Capitals tell
+names from words, so texts are also read without regard to them, which finds
+copies in other case.  What a text's template is depends on that text alone.
+
+Windows of ``WINDOW`` template words are joined by hash.  Documents have far more
+windows than the benchmark, so tasks first look each up in a bitmap of the
+benchmark's hashes.  It has ``FILTER_BITS`` bits however large the benchmark is,
+and lets all matching windows pass, with few others.  Only these are shuffled.
+
+Since placeholders also match by chance, each stretch of a document that may be a
+copy is judged by itself, and its slots are compared: wherever the question
+repeats a value, the stretch must repeat the one it has in its place, and
+different values must stay different.  Windows that break this are not counted.
+A window of nothing but placeholders says nothing by itself, so it has to have
+the same values.  A document is contaminated if one stretch holds at least
+``MIN_SHARE`` of a question's windows.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portfolake.llm.tables import in_parts, schema_with
+from portfolake.llm.tables import in_parts, kept, schema_with
 
 WINDOW = 5
 MIN_SHARE = 0.8
-#: Bytes of question text in a block, about.
-BLOCK_BYTES = 32_000_000
+#: Size of the bitmap of window hashes: 16 MB, in parts as long as Spark's bitmaps.
+FILTER_BITS = 2**27
+PART_BITS = 2**15
 REMEMBERED_WORDS = 200_000
 NUMBER, UNIT, NAME = 1, 2, 3
 #: Units of measurement, time and money, singular and plural.
@@ -76,21 +78,18 @@ def amount(value: str) -> str:
 class Words(dict):
     """Numbers raw words as they come, with their template codes.
 
-    ``codes`` has a word's code where a capital tells little, as at the start of
-    a sentence, and elsewhere.  There, a capitalised word is a name, otherwise
-    it is what the questions' ``vocabulary`` has it as.  Capitalised words
-    outside the vocabulary are names in both places, others have code 0, and
-    tokens without letter or digit -1.  Behind the codes come whether the word
-    ends a sentence and a number for its value.
+    ``codes`` has for every word its code as written, where a capital makes it a
+    name, its code without regard to capitals, and a hash of its value; then
+    whether it ends a sentence.  Tokens without letter or digit have code -1.
     """
 
-    def __init__(self, vocabulary: dict[str, int]) -> None:
-        self.vocabulary = vocabulary
-        self.codes: list[tuple[int, int, bool, int]] = []
+    def __init__(self) -> None:
+        self.codes: list[tuple[int, int, int, bool]] = []
 
     def __missing__(self, raw: str) -> int:
         word = raw.strip(EDGES)
         plain = word.lower()
+        value = xxhash.xxh3_64_intdigest(amount(plain)) >> 1 | (NAME + 1)
         if not word:
             code = (-1, -1)
         elif is_number(plain):
@@ -98,84 +97,128 @@ class Words(dict):
         elif plain in UNITS:
             code = (UNIT, UNIT)
         else:
-            capital = word[0].isupper()
-            known = self.vocabulary.get(plain, NAME if capital else 0)
-            code = (known, NAME if capital else known)
-        self.codes.append((*code, raw[-1] in ".!?:", NAME + 1 + zlib.crc32(amount(plain).encode())))
+            code = (NAME if word[0].isupper() else value, value)
+        self.codes.append((*code, value, raw[-1] in ".!?:"))
         self[raw] = len(self.codes) - 1
         return self[raw]
 
 
-def question_words(texts: list[str]) -> dict[str, int]:
-    """Codes for all words of the questions; names are those that have a capital inside sentences and never lack it."""
-    small, inside, seen = set(), set(), {}
-    for text in texts:
-        begins = True
-        for raw in text.replace("\n", " . ").split():
-            if word := raw.strip(EDGES):
-                seen[word.lower()] = None
-                if not word[0].isupper():
-                    small.add(word.lower())
-                elif not begins:
-                    inside.add(word.lower())
-            begins = raw[-1] in ".!?:"
-    return {word: n if word in small or word not in inside else NAME for n, word in enumerate(seen, NAME + 1)}
+class Templates:
+    """All words of several texts in a row, with a 0 after each text.
 
+    ``written``, ``caseless`` and ``values`` are the words' codes, ``begins``
+    tells where a sentence begins and ``starts`` where each text does.
+    """
 
-def templates(texts: list[str], words: Words) -> tuple[np.ndarray, list[list[str]], np.ndarray]:
-    """Template codes of all texts, with a 0 after each; their raw words; where each text starts.
+    def __init__(self, texts: list[str], words: Words) -> None:
+        self.raw = [text.replace("\n", " . ").split() for text in texts]
+        ids = [np.fromiter(map(words.__getitem__, r), np.int64, len(r)) for r in self.raw]
+        table = np.array([*words.codes, (0, 0, 0, True)], np.int64)
+        stop = np.array([len(table) - 1])
+        joined = np.concatenate([x for i in ids for x in (i, stop)]) if ids else stop
+        self.written, self.caseless, self.values, ends = table[joined].T
+        self.begins = np.concatenate([[True], ends[:-1] > 0])
+        self.starts = np.cumsum([0, *(len(r) + 1 for r in self.raw)])
+
+    def windows(self, *readings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of every window, its number among all windows, and the places of its words.
+
+        A window comes once for each of the ``readings`` in which it is different.
+        """
+        places = np.flatnonzero(self.written >= 0)
+        n = max(0, len(places) - WINDOW + 1)
+        within = np.ones(n, bool)
+        for k in range(WINDOW):
+            within &= self.written[places[k : k + n]] != 0
+        numbers = np.flatnonzero(within)
+        words = places[numbers[:, None] + np.arange(WINDOW)]
+        hashes, found = [], []
+        for reading in readings:
+            codes = reading[words]
+            only_slots = np.flatnonzero((codes <= NAME).all(1))
+            codes[only_slots] = self.values[words[only_slots]]
+            mixed = np.zeros(len(words), np.uint64)
+            for k in range(WINDOW):
+                mixed = (mixed ^ codes[:, k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+                mixed ^= mixed >> np.uint64(29)
+            new = np.ones(len(words), bool)
+            for earlier in hashes:
+                new &= earlier != mixed
+            hashes.append(mixed)
+            found.append(np.flatnonzero(new))
+        which = np.concatenate(found)
+        return np.concatenate([h[i] for h, i in zip(hashes, found)]).view(np.int64), numbers[which], words[which]
+
+
+def names_in(raw: list[str]) -> set[str]:
+    """A question's names, in lower case: words that have a capital inside sentences and never lack it."""
+    small, inside, begins = set(), set(), True
+    for token in raw:
+        if word := token.strip(EDGES):
+            if not word[0].isupper():
+                small.add(word.lower())
+            elif not begins:
+                inside.add(word.lower())
+        begins = token[-1] in ".!?:"
+    return inside - small
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * WINDOW, pa.array(rows.ravel(), pa.int64()))
+
+
+def _question_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every question's windows, with the values of numbers, units and names in ``slots`` and 0 for other words."""
+    for batch in in_parts(batches):
+        t = Templates(batch["text"].to_pylist(), Words())
+        names = [names_in(raw) for raw in t.raw]
+        known = [x for own, raw in zip(names, t.raw) for x in (*(w.strip(EDGES).lower() in own for w in raw), False)]
+        template = np.where(t.begins & ~np.array([*known, False][: len(t.begins)], bool), t.caseless, t.written)
+        hashes, numbers, words = t.windows(template, t.caseless)
+        owner = np.searchsorted(t.starts, words[:, 0], side="right") - 1
+        _, once = np.unique(numbers, return_index=True)
+        sizes = np.bincount(owner[once], minlength=len(batch))
+        slots = np.where(template[words] <= NAME, t.values[words], 0)
+        yield pa.RecordBatch.from_arrays(
+            [batch["item"].take(pa.array(owner)), batch["item_id"].take(pa.array(owner)), pa.array(sizes[owner]),
+             pa.array(hashes), pa.array(numbers), _lists(slots)],
+            names=["item", "item_id", "n_windows", "hash", "asked", "slots"],
+        )
+
+
+def _document_windows(bits: np.ndarray) -> Callable:
+    """Finds the documents' windows whose hashes are in ``bits``, with the values of their words."""
 
-    The second row of codes is without regard to capitals, the third has the words' values.
-    """
-    raw = [text.replace("\n", " . ").split() for text in texts]
-    ids = [np.fromiter(map(words.__getitem__, r), np.int64, len(r)) for r in raw]
-    table = np.array([*words.codes, (0, 0, True, 0)], np.int64)
-    stop = len(table) - 1
-    joined = np.concatenate([x for i in ids for x in (i, [stop])]) if ids else np.empty(0, np.int64)
-    begins = np.concatenate([[1], table[joined[:-1], 2]]).astype(bool) if len(joined) else np.empty(0, bool)
-    caseless = table[joined, 0]
-    return np.stack([np.where(begins, caseless, table[joined, 1]), caseless, table[joined, 3]]), raw, np.cumsum([0, *(len(r) + 1 for r in raw)])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words()
+        for batch in in_parts(batches):
+            if len(words) > REMEMBERED_WORDS:
+                words = Words()
+            t = Templates(batch["text"].to_pylist(), words)
+            # At the start of a sentence, a capitalised word may be a name or not.
+            hashes, numbers, places = t.windows(np.where(t.begins, t.caseless, t.written), t.written, t.caseless)
+            bit = hashes & (FILTER_BITS - 1)
+            known = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
+            owner = pa.array(np.searchsorted(t.starts, places[known, 0], side="right") - 1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"].take(owner), batch["doc_id"].take(owner), pa.array(hashes[known]),
+                 pa.array(numbers[known]), _lists(t.values[places[known]])],
+                names=["row", "doc_id", "hash", "found", "values"],
+            )
 
+    return run
 
-def window_hashes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of every window of known template words, its number among all windows, and its words' places in ``codes``.
 
-    Windows that are different without regard to capitals come twice.
-    """
-    places = np.flatnonzero(codes[0] >= 0)
-    if len(places) < WINDOW:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, WINDOW), np.int64)
-    cased, caseless = np.lib.stride_tricks.sliding_window_view(codes[:2, places].astype(np.uint64), WINDOW, axis=1)
-    good = np.flatnonzero((cased > 0).all(1))
-    again = good[(cased[good] != caseless[good]).any(1)]
-    windows, numbers = np.concatenate([cased[good], caseless[again]]), np.concatenate([good, again])
-    words = places[numbers[:, None] + np.arange(WINDOW)]
-    only_slots = np.flatnonzero(windows.max(1, initial=0) <= NAME)
-    windows[only_slots] = codes[2][words[only_slots]]
-    mixed = np.zeros(len(numbers), np.uint64)
-    for k in range(WINDOW):
-        mixed = (mixed ^ windows[:, k]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return mixed, numbers, words
-
-
-class Questions:
-    """The windows of a block of questions, by hash."""
-
-    def __init__(self, texts: list[str]) -> None:
-        self.vocabulary = question_words(texts)
-        codes, self.raw, self.starts = templates(texts, Words(self.vocabulary))
-        self.codes = codes[0]
-        hashes, numbers, places = window_hashes(codes)
-        order = np.argsort(hashes, kind="stable")
-        self.hashes, self.numbers, self.places = hashes[order], numbers[order], places[order]
-        self.owner = np.searchsorted(self.starts, self.places[:, 0], side="right") - 1
-        _, once = np.unique(self.numbers, return_index=True)
-        self.sizes = np.bincount(self.owner[once], minlength=len(texts))
-
-    def value(self, place: int) -> str:
-        i = int(np.searchsorted(self.starts, place, side="right") - 1)
-        return self.raw[i][place - self.starts[i]].strip(EDGES).lower()
+def hash_bits(windows: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits in which the bit of every ``hash`` is set."""
+    bit = F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    parts = windows.groupBy(F.floor(bit / PART_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(bit % PART_BITS).alias("bits")
+    )
+    bits = np.zeros((FILTER_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for part in parts.toLocalIterator():
+        bits[part["part"]] = np.frombuffer(part["bits"], np.uint8)
+    return bits.ravel()
 
 
 def stretches(asked: np.ndarray, found: np.ndarray, length: int, least: float) -> Iterator[np.ndarray]:
@@ -202,63 +245,52 @@ def stretches(asked: np.ndarray, found: np.ndarray, length: int, least: float) -
                 yield near[nearest]
 
 
-def consistent_share(questions: Questions, item: int, pairs: list, value) -> tuple[float, bool]:
-    """Share of the item's windows that a stretch holds with consistent slots, and whether slot values differ.
+def consistent_share(slots: np.ndarray, values: np.ndarray, n_windows: int) -> tuple[float, bool]:
+    """Share of a question's windows that a stretch holds with consistent slots, and whether slot values differ.
 
-    ``pairs`` has the places of the words of matching windows in the question and the document.
+    For each matching window, ``slots`` has the question's values and ``values`` the document's.
     """
-    slots, votes = {}, defaultdict(Counter)
-    for n, (q, d) in enumerate(pairs):
-        slots[n] = [(questions.value(a), value(b)) for a, b in zip(q, d) if questions.codes[a] <= NAME]
-        for a, b in slots[n]:
+    pairs = [[(a, b) for a, b in zip(*w) if a] for w in zip(slots.tolist(), values.tolist())]
+    votes = defaultdict(Counter)
+    for window in pairs:
+        for a, b in window:
             votes[a][b] += 1
     meaning, taken = {}, {}
     for a, counts in sorted(votes.items(), key=lambda x: (-max(x[1].values()), x[0])):
         # A value that stayed as it was is preferred, then the most frequent one.
         for b in sorted(counts, key=lambda b: (-counts[b], b != a, b)):
-            if amount(taken.setdefault(b, a)) == amount(a):
+            if taken.setdefault(b, a) == a:
                 meaning[a] = b
                 break
-    found = {tuple(q) for n, (q, _) in enumerate(pairs) if all(meaning.get(a) == b for a, b in slots[n])}
-    return len(found) / questions.sizes[item], any(amount(a) != amount(b) for a, b in meaning.items())
-
-
-def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """doc_id, item_id, share and changed_slots for every document row and question it holds.
-
-    ``benchmark`` has item_id and text.  Questions with fewer than ``WINDOW``
-    words are ordinary phrases and match nothing, nor do null and empty texts.
-    Repeated rows on either side give repeated results; other columns are ignored.
-    """
-    texts = documents.select("doc_id", "text").filter("text IS NOT NULL")
-    items = benchmark.select("item_id", "text").filter("text IS NOT NULL")
-    schema = schema_with(texts, ["doc_id"], schema_with(items, ["item_id"]), "share double", "changed_slots boolean")
-    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    return reduce(
-        DataFrame.unionAll,
-        [
-            texts.mapInArrow(_search(items.filter(block == n).toArrow(), min_share), schema)
-            for n in range(blocks)
-        ],
-    )
-
+    held = sum(all(meaning.get(a) == b for a, b in window) for window in pairs)
+    return held / n_windows, any(a != b for a, b in meaning.items())
+
+
+def _judge(min_share: float) -> Callable:
+    """Share and changed slots of the best stretch for every document and question, if it is a copy."""
+
+    def best(matches: pa.StructScalar, n_windows: int) -> tuple[float, bool]:
+        rows = matches.values
+        asked, found = (rows.field(c).to_numpy() for c in ("asked", "found"))
+        slots, values = (rows.field(c).flatten().to_numpy().reshape(-1, WINDOW) for c in ("slots", "values"))
+        result = (0.0, False)
+        for stretch in stretches(asked, found, n_windows + WINDOW - 1, min_share * n_windows):
+            share, changed = consistent_share(slots[stretch], values[stretch], n_windows)
+            result = max(result, (share, not changed))
+            if result == (1, True):
+                break
+        return result
 
-def _search(items: pa.Table, min_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        questions = Questions(items["text"].to_pylist())
-        words = Words(questions.vocabulary)
-        for batch in in_parts(batches):
-            if len(words) > REMEMBERED_WORDS:
-                words = Words(questions.vocabulary)
-            rows = list(_held(batch["text"].to_pylist(), questions, words, min_share))
-            docs, held, shares, changed = zip(*rows) if rows else ((), (), (), ())
+        for batch in batches:
+            found = [best(m, n.as_py()) for m, n in zip(batch["matches"], batch["n_windows"])]
+            copies = pa.array([i for i, (share, _) in enumerate(found) if share >= min_share], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"].take(pa.array(docs, pa.int64())),
-                    items["item_id"].combine_chunks().take(pa.array(held, pa.int64())),
-                    pa.array(shares, pa.float64()),
-                    pa.array(changed, pa.bool_()),
+                    batch["doc_id"].take(copies),
+                    batch["item_id"].take(copies),
+                    pa.array([share for share, _ in found], pa.float64()).take(copies),
+                    pa.array([not same for _, same in found], pa.bool_()).take(copies),
                 ],
                 names=["doc_id", "item_id", "share", "changed_slots"],
             )
@@ -266,31 +298,34 @@ def _search(items: pa.Table, min_share: float):
     return run
 
 
-def _held(texts: list[str], questions: Questions, words: Words, min_share: float) -> Iterator[tuple]:
-    """(text, question, share, changed slots) for all questions that the texts hold."""
-    codes, raw, starts = templates(texts, words)
-    hashes, numbers, places = window_hashes(codes)
-    low = np.searchsorted(questions.hashes, hashes, side="left")
-    high = np.searchsorted(questions.hashes, hashes, side="right")
-    by_pair = defaultdict(list)
-    for w in np.flatnonzero(high > low):
-        doc = int(np.searchsorted(starts, places[w, 0], side="right") - 1)
-        for q in range(low[w], high[w]):
-            by_pair[doc, int(questions.owner[q])].append((q, w))
-    for (doc, item), matches in by_pair.items():
-        least = min_share * questions.sizes[item]
-        asked, found = np.array(matches).T
-        if len(np.unique(questions.numbers[asked])) < least:
-            continue
-        length = questions.sizes[item] + WINDOW - 1
-        best = (0.0, False)
-        for stretch in stretches(questions.numbers[asked], numbers[found], length, least):
-            pairs = list(zip(questions.places[asked[stretch]], places[found[stretch]]))
-            share, changed = consistent_share(
-                questions, item, pairs, lambda p, d=doc: raw[d][p - starts[d]].strip(EDGES).lower()
-            )
-            best = max(best, (share, not changed))
-            if best == (1, True):
-                break
-        if best[0] >= min_share:
-            yield doc, item, best[0], not best[1]
+def contaminated(documents: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+    """doc_id, item_id, share and changed_slots for every document row and question it holds.
+
+    ``benchmark`` has item_id and text.  Questions with fewer than ``WINDOW``
+    words are ordinary phrases and match nothing, nor do null and empty texts.
+    Repeated rows on either side give repeated results; other columns are ignored.
+    """
+    number = F.monotonically_increasing_id()
+    texts = documents.filter("text IS NOT NULL").select(number.alias("row"), "doc_id", "text")
+    items = benchmark.filter("text IS NOT NULL").select(number.alias("item"), "item_id", "text")
+    schema = schema_with(
+        items, ["item", "item_id"], "n_windows bigint, hash bigint, asked bigint, slots array<bigint>"
+    )
+    asked = kept(items.mapInArrow(_question_windows, schema), "benchmark-windows")
+    schema = schema_with(texts, ["row", "doc_id"], "hash bigint, found bigint, values array<bigint>")
+    found = kept(texts.mapInArrow(_document_windows(hash_bits(asked)), schema), "document-windows")
+    matches = (
+        found.join(asked, "hash")
+        .groupBy("row", "item")
+        .agg(
+            F.any_value("doc_id").alias("doc_id"),
+            F.any_value("item_id").alias("item_id"),
+            F.any_value("n_windows").alias("n_windows"),
+            F.collect_list(F.struct("asked", "found", "slots", "values")).alias("matches"),
+        )
+        .filter(F.size(F.array_distinct("matches.asked")) >= min_share * F.col("n_windows"))
+        .drop("row", "item")
+    )
+    return matches.mapInArrow(
+        _judge(min_share), schema_with(matches, ["doc_id", "item_id"], "share double, changed_slots boolean")
+    )

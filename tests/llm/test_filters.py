@@ -196,3 +196,28 @@ def test_number_tables_are_no_copies_of_a_number_series(spark):
     docs = spark.createDataFrame([(1, table), (2, f"intro {series}"), (3, f"{table} {series}")], "doc_id bigint, text string")
     items = spark.createDataFrame([(1, series)], "item_id int, text string")
     assert sorted(r["doc_id"] for r in contaminated(docs, items).collect()) == [2, 3]
+
+
+def test_questions_are_read_alone(spark):
+    """Which words are names is a matter of each question, whatever else the benchmark holds."""
+    # Questions and documents are made up for the test.
+    first = "Rose walks 3 miles to the market. Then Rose buys 8 eggs. How many eggs has Rose bought?"
+    second = "A rose has 5 petals and the market sells many eggs. In the Market, How Many eggs are left?"
+    texts = [first, first.replace("Rose", "Tom").replace("3", "4"), first.lower(), first.upper(), second, second.lower()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, first), (2, second)], "item_id int, text string")
+    alone = [tuple(r) for i in (1, 2) for r in contaminated(docs, items.filter(F.col("item_id") == i)).collect()]
+    together = [tuple(r) for r in contaminated(docs, items).collect()]
+    assert sorted(together) == sorted(alone)
+    assert {r[:2] for r in together} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
+
+
+def test_whole_copies_equal_a_plain_search(spark, data_root):
+    """Documents that hold a question word for word, in a table where some do."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    items = spark.read.parquet(f"{data_root}/sf0.01/benchmark.parquet").select("item_id", "text")
+    questions = {r["item_id"]: " ".join(r["text"].split()) for r in items.filter("text IS NOT NULL").collect()}
+    texts = {r["doc_id"]: " ".join(r["text"].split()) for r in docs.filter("text IS NOT NULL").collect()}
+    wanted = {(d, i) for d, text in texts.items() for i, q in questions.items() if len(q.split()) >= 9 and q in text}
+    found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items).filter("share = 1").collect()}
+    assert wanted and wanted <= found
