@@ -35,27 +35,34 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.select(*[columns[c].alias(c) for c in docs.columns])
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Every row as ``row``, apart from what is added to it, and the ``key`` that repeated rows share."""
+    return docs.select(row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes out runs of lines that an earlier document holds, and documents of which nothing is left."""
-    left = remove_repeated_lines(docs).filter("text <> ''")
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    left = remove_repeated_lines(docs.select("doc_id", "text", rest)).filter("text <> ''")
+    columns = {c: F.col("rest")[c] for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+        columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return left.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest doc_id of every near-duplicate group."""
     groups = near_duplicates(docs.select(row_key().alias("doc_id"), "text"))
-    chosen = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", row_key()).join(chosen, "_key").dropDuplicates(["_key"]).select(*docs.columns)
+    chosen = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return _keyed(docs).join(chosen, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark question."""
     keyed = docs.select(row_key().alias("doc_id"), "text")
-    leaks = contaminated(keyed, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("_key"))
+    leaks = contaminated(keyed, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("key"))
     leaks = kept(leaks.distinct(), "benchmark-leaks")
-    return docs.withColumn("_key", row_key()).join(leaks, "_key", "left_anti").select(*docs.columns)
+    return _keyed(docs).join(leaks, "key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,10 @@ and position, an ISO timestamp, a type, and the SHA-256 digest of the payload
 once; its later copies become revisit records that refer to the first.
 
 Archives are read whole, one file at a time, so a file has to fit into a task;
-ARC and WARC files are cut at some 100 MB to 1 GB for the same reason.  Records
+files written here hold about ``FILE_BYTES`` of payload, or one longer record.
+Damaged files are common.  Their records up to the damage count as usual; then
+comes one record that has only ``fault``, which says where reading ended and why.
+Such records are not converted.  Records
 are written by Spark's own text writer: the blank lines that end a WARC record
 are its line separator, and failed or repeated tasks leave no partial files.
 """
@@ -31,6 +34,9 @@ from portfolake.llm.tables import kept
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 4000
+FILE_BYTES = 256_000_000
+#: Payload that is handed over to Spark at a time, about.
+BATCH_BYTES = 16_000_000
 RECORD_END = "\r\n\r\n"
 #: Fields after the URL in the header line, by version.
 ARC_FIELDS = {
@@ -49,6 +55,7 @@ ARC_SCHEMA = pa.schema(
         ("payload", pa.binary()),
         ("payload_digest", pa.string()),
         ("payload_bytes", pa.int64()),
+        ("fault", pa.string()),
     ]
 )
 WARC_SCHEMA = pa.schema(
@@ -62,18 +69,29 @@ WARC_SCHEMA = pa.schema(
         ("payload", pa.binary()),
         ("payload_digest", pa.string()),
         ("payload_bytes", pa.int64()),
+        ("fault", pa.string()),
     ]
 )
 
 
-def unzipped(data: bytes) -> bytes:
-    """The bytes of all gzip members in ``data``, or ``data`` itself if it isn't compressed."""
-    parts = []
-    while data[:2] == b"\x1f\x8b":
+def unzipped(data: bytes) -> tuple[bytes, bool]:
+    """The bytes of all gzip members in ``data`` up to a damaged one, and whether there is none.
+
+    A member that is cut off counts as far as it goes.  One with other damage
+    doesn't, as nothing tells where its bytes began to be wrong.  Data that isn't
+    compressed is returned as it is.
+    """
+    parts, whole = [], True
+    while whole and data[:2] == b"\x1f\x8b":
         member = zlib.decompressobj(wbits=31)
-        parts.append(member.decompress(data))
+        try:
+            parts.append(member.decompress(data))
+            whole = member.eof
+        except zlib.error:
+            parts.append(b"")
+            whole = False
         data = member.unused_data
-    return b"".join(parts) if parts else data
+    return (b"".join(parts), whole) if parts else (data, True)
 
 
 def split_http(content: bytes) -> tuple[bytes, bytes]:
@@ -86,9 +104,16 @@ def split_http(content: bytes) -> tuple[bytes, bytes]:
     return b"", content
 
 
+def content_of(data: bytes, start: int, length: int) -> bytes:
+    """The ``length`` bytes from ``start``, all of which have to be there."""
+    if not 0 <= length <= len(data) - start:
+        raise ValueError(f"{length} bytes declared, {len(data) - start} left")
+    return data[start : start + length]
+
+
 def arc_records(data: bytes, name: str) -> Iterator[dict]:
     """The records of an ARC file; ``filedesc`` records only set the version."""
-    data, at, fields = unzipped(data), 0, ARC_FIELDS["1"]
+    (data, whole), at, fields = unzipped(data), 0, ARC_FIELDS["1"]
     while at < len(data):
         if data[at : at + 1] in b"\r\n":
             at += 1
@@ -97,12 +122,12 @@ def arc_records(data: bytes, name: str) -> Iterator[dict]:
         line = data[at:end].decode("utf-8", "replace").rstrip("\r")
         if line.startswith("filedesc://"):
             length = int(line.rsplit(" ", 1)[1])
-            fields = ARC_FIELDS[data[end + 1 : end + 2].decode()]
+            fields = ARC_FIELDS[content_of(data, end + 1, length)[:1].decode()]
         else:
             url, *values = line.rsplit(" ", len(fields))
             header = dict(zip(fields, values))
             length = int(header["length"])
-            head, payload = split_http(data[end + 1 : end + 1 + length])
+            head, payload = split_http(content_of(data, end + 1, length))
             yield {
                 "record_id": str(uuid.UUID(bytes=hashlib.sha256(f"{name} {at}".encode()).digest()[:16])),
                 "url": url,
@@ -115,17 +140,19 @@ def arc_records(data: bytes, name: str) -> Iterator[dict]:
                 "payload_bytes": len(payload),
             }
         at = end + 1 + length
+    if not whole:
+        raise ValueError("damaged compression")
 
 
 def warc_records(data: bytes, name: str) -> Iterator[dict]:
     """The records of a WARC file.  Digest and size are those of the stored payload, or what a revisit declares."""
-    data, at = unzipped(data), 0
+    (data, whole), at = unzipped(data), 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")
         header = dict(line.split(": ", 1) for line in lines[1:])
         length = int(header["Content-Length"])
-        head, payload = split_http(data[end + 4 : end + 4 + length])
+        head, payload = split_http(content_of(data, end + 4, length))
         revisit = header["WARC-Type"] == "revisit"
         yield {
             "record_id": header["WARC-Record-ID"][10:-1],
@@ -139,17 +166,31 @@ def warc_records(data: bytes, name: str) -> Iterator[dict]:
             "payload_bytes": int(header["Payload-Length"]) if revisit else len(payload),
         }
         at = end + 4 + length + 4
+    if not whole:
+        raise ValueError("damaged compression")
 
 
 def _read(spark: SparkSession, folder: str, parse: Callable, schema: pa.Schema, columns: list[str] | None) -> DataFrame:
     schema = pa.schema([f for f in schema if columns is None or f.name in columns])
     types = {pa.string(): "string", pa.binary(): "binary", pa.int64(): "bigint"}
 
+    def readable(data: bytes, name: str) -> Iterator[dict]:
+        try:
+            yield from parse(data, name)
+        except (ValueError, LookupError) as e:
+            yield {"fault": f"{name}: {e}"}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                records = parse(batch["content"][i].as_py(), batch["path"][i].as_py())
-                yield pa.RecordBatch.from_pylist([{f.name: r[f.name] for f in schema} for r in records], schema)
+                rows, size = [], 0
+                for r in readable(batch["content"][i].as_py(), batch["path"][i].as_py()):
+                    rows.append({f.name: r.get(f.name) for f in schema})
+                    size += r.get("payload_bytes") or 0
+                    if size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     return files.select("path", "content").mapInArrow(run, ", ".join(f"{f.name} {types[f.type]}" for f in schema))
@@ -204,15 +245,16 @@ def arc_to_warc(spark: SparkSession, arc_folder: str, warc_folder: str, first_by
     ``first_by`` orders records with equal payloads, of which the first is
     stored; by default the oldest.  It may use all columns of ``read_arc`` but the payload.
     """
-    small = [f.name for f in ARC_SCHEMA if f.name != "payload"]
+    small = [f.name for f in ARC_SCHEMA if f.name not in ("payload", "fault")]
     order = F.struct(F.col("date") if first_by is None else first_by, F.col("record_id"))
     long = read_arc(spark, arc_folder, small).filter(F.col("payload_bytes") >= MIN_REVISIT_BYTES)
-    long = kept(long.select("record_id", "payload_digest", order.alias("place")), "archive-payloads")
+    long = kept(long.select("record_id", "payload_digest", "payload_bytes", order.alias("place")), "archive-payloads")
     firsts = long.groupBy("payload_digest").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
     revisits = long.join(firsts.filter("copies > 1"), "payload_digest").filter("place > first")
     revisits = kept(revisits.select("record_id", F.col("first.record_id").alias("refers_to")), "archive-revisits")
-    records = read_arc(spark, arc_folder).join(revisits, "record_id", "left")
+    mean = long.agg(F.avg("payload_bytes")).first()[0] or 1
+    records = read_arc(spark, arc_folder).filter("fault IS NULL").join(revisits, "record_id", "left")
     written = records.select(_warc_record(F.col("refers_to").isNotNull()).cast("string").alias("value"))
     written.write.option("lineSep", RECORD_END).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE
+        "maxRecordsPerFile", max(1, min(RECORDS_PER_FILE, int(FILE_BYTES / mean)))
     ).text(warc_folder)

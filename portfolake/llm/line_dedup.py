@@ -152,7 +152,8 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
     Adds n_lines_removed.  A text of which nothing is left becomes ''.  Null and
     empty texts stay as they are.  Rows that repeat both doc_id and text count
     as one document and get the same result.  A null doc_id comes last in the
-    order of copies.  Other columns are passed on.
+    order of copies.  Other columns are passed on; one named n_lines_removed is
+    replaced.
     """
     lines = kept(_lines(documents), "line-ids")
     total = F.aggregate("words", F.lit(0), lambda a, x: a + x)
@@ -167,26 +168,27 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> D
         .select("text_id", "doc", "copied")
         .join(removed, "text_id", "left")
         .filter(F.col("copied") | F.col("starts").isNotNull())
-        .select(F.struct("text_id", "doc", "copied", "starts", "ends").alias("_cut"))
+        .select(F.struct("text_id", "doc", "copied", "starts", "ends").alias("cut"))
     )
-    own = documents.withColumn("_text_id", F.xxhash64("text"))
-    joined = own.join(changed, F.col("_text_id") == F.col("_cut.text_id"), "left")
-    joined = joined.withColumn("_units", F.when(F.col("_cut").isNotNull(), F.split("text", BREAK)))
-    later_copy = F.col("_cut.copied") & ~F.col("doc_id").eqNullSafe(F.col("_cut.doc"))
+    # In a struct of their own, the caller's columns can't clash with those added here.
+    own = [c for c in documents.columns if c != "text"]
+    joined = documents.select(F.struct(*own).alias("own"), "text")
+    joined = joined.join(changed, F.xxhash64("text") == F.col("cut.text_id"), "left")
+    joined = joined.withColumn("units", F.when(F.col("cut").isNotNull(), F.split("text", BREAK)))
+    later_copy = F.col("cut.copied") & ~F.col("own.doc_id").eqNullSafe(F.col("cut.doc"))
     left = F.flatten(
         F.zip_with(
-            F.concat(F.array(F.lit(0)), F.col("_cut.ends")),
-            F.concat(F.col("_cut.starts"), F.array(F.size("_units"))),
-            lambda start, end: F.slice("_units", start + 1, end - start),
+            F.concat(F.array(F.lit(0)), F.col("cut.ends")),
+            F.concat(F.col("cut.starts"), F.array(F.size("units"))),
+            lambda start, end: F.slice("units", start + 1, end - start),
         )
     )
     joined = joined.withColumn(
-        "_left",
-        F.when(later_copy, F.array().cast("array<string>")).when(F.col("_cut.starts").isNotNull(), left),
+        "left",
+        F.when(later_copy, F.array().cast("array<string>")).when(F.col("cut.starts").isNotNull(), left),
     )
-    return joined.withColumns(
-        {
-            "text": F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n")),
-            "n_lines_removed": F.when(F.col("_left").isNull(), 0).otherwise(F.size("_units") - F.size("_left")),
-        }
-    ).drop("_text_id", "_cut", "_units", "_left")
+    columns = {c: F.col("own")[c] for c in own} | {
+        "text": F.when(F.col("left").isNull(), F.col("text")).otherwise(F.array_join("left", "\n")),
+        "n_lines_removed": F.when(F.col("left").isNull(), 0).otherwise(F.size("units") - F.size("left")),
+    }
+    return joined.select(*[columns[c].alias(c) for c in dict.fromkeys([*documents.columns, "n_lines_removed"])])

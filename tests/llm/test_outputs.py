@@ -123,6 +123,33 @@ def test_archive_round_trip(spark):
     assert found["http://a/2"]["date"] == "2001-02-03T04:05:07Z"
 
 
+def test_damaged_archives(spark):
+    """Records before the damage are read and one more says where reading ended; made up for the test."""
+    good = [f"http://a/{i} 192.0.2.1 20010203040506 text/plain 2000\n".encode() + os.urandom(2000) + b"\n" for i in range(9)]
+    long = b"http://a/9 192.0.2.1 20010203040506 text/plain 9999\nshort"
+    packed = zlib.compress(b"".join(good), wbits=31)
+    files = {
+        "length": b"".join(good) + long,
+        "words": b"".join(good) + b"no header\n",
+        "negative": b"".join(good) + b"filedesc://a 0.0.0.0 20010101000000 text/plain -70\n",
+        "cut": packed[:-9000],
+        "second": packed + zlib.compress(b"x" * 99, wbits=31)[:12],
+        "flipped": packed[:9000] + b"\xff" * 9000,
+        "whole": packed,
+    }
+    folder = tempfile.mkdtemp(prefix="arc-")
+    os.mkdir(f"{folder}/arc")
+    for name, data in files.items():
+        with open(f"{folder}/arc/{name}", "wb") as f:
+            f.write(data)
+    read = read_arc(spark, f"{folder}/arc").filter("fault IS NULL").count()
+    faults = [r["fault"] for r in read_arc(spark, f"{folder}/arc").filter("fault IS NOT NULL").collect()]
+    assert sorted(f.split(": ")[0].rsplit("/", 1)[1] for f in faults) == sorted(files.keys() - {"whole"})
+    assert 9 * 5 < read < 9 * 6  # All of five files and some of the one that is cut off.
+    arc_to_warc(spark, f"{folder}/arc", f"{folder}/warc")
+    assert read_warc(spark, f"{folder}/warc").filter("fault IS NULL").count() == read
+
+
 def test_preferences(spark):
     # Chat turns made up for the test.
     turns = [(1, "chosen", 0, "user", "hi"), (1, "chosen", 1, "assistant", "good"), (1, "rejected", 0, "user", "hi")]
@@ -151,6 +178,23 @@ def test_pipeline_stages(spark, data_root):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_pipeline_passes_on_columns_of_any_name(spark):
+    """Columns named like those that the stages add for themselves come through as they were."""
+    names = ["_key", "key", "row", "rest", "cut", "own", "units", "left", "n_lines_removed", "text_id", "item"]
+    # Texts made up for the test.
+    shared = "\n".join(f"line {i} of a passage in two texts" for i in range(12))
+    rows = [(i, f"The text number {i} says {'abcdef'[i] * 9}.\n{shared if i < 2 else ''}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in names])
+    benchmark = tempfile.mkdtemp(prefix="benchmark-")
+    items = spark.createDataFrame([(1, "Nothing of this kind is in any of them")], "item_id int, text string")
+    items.write.parquet(f"{benchmark}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_near_duplicates, corpus_pipeline.drop_benchmark_leaks):
+        left = stage(spark, docs, benchmark)
+        assert left.columns == docs.columns and left.count() > 0
+        assert all(r[c] == f"{c} {r['doc_id']}" for r in left.collect() for c in names)
+
+
 def test_pipeline_keeps_documents_without_language_labels(spark):
     # Texts made up for the test.
     rows = [(1, "the cat and the dog", None), (2, "12 - 34", None), (3, None, None), (4, "der Hund und die Katze", None)]
