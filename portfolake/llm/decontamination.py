@@ -116,38 +116,44 @@ class Templates:
         table = np.array([*words.codes, (0, 0, 0, True)], np.int64)
         stop = np.array([len(table) - 1])
         joined = np.concatenate([x for i in ids for x in (i, stop)]) if ids else stop
-        self.written, self.caseless, self.values, ends = table[joined].T
+        self.written, self.caseless, self.values, ends = (column[joined] for column in np.ascontiguousarray(table.T))
         self.begins = np.concatenate([[True], ends[:-1] > 0])
         self.starts = np.cumsum([0, *(len(r) + 1 for r in self.raw)])
 
     def windows(self, *readings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash of every window, its number among all windows, and the places of its words.
+        """Hash of every window and the number of its first word in ``places``, which come third.
 
         A window comes once for each of the ``readings`` in which it is different.
         """
         places = np.flatnonzero(self.written >= 0)
         n = max(0, len(places) - WINDOW + 1)
-        within = np.ones(n, bool)
-        for k in range(WINDOW):
-            within &= self.written[places[k : k + n]] != 0
-        numbers = np.flatnonzero(within)
-        words = places[numbers[:, None] + np.arange(WINDOW)]
+
+        def throughout(words: np.ndarray) -> np.ndarray:
+            return np.logical_and.reduce([words[k : k + n] for k in range(WINDOW)])
+
+        within = throughout(self.written[places] != 0)
         hashes, found = [], []
         for reading in readings:
-            codes = reading[words]
-            only_slots = np.flatnonzero((codes <= NAME).all(1))
-            codes[only_slots] = self.values[words[only_slots]]
-            mixed = np.zeros(len(words), np.uint64)
-            for k in range(WINDOW):
-                mixed = (mixed ^ codes[:, k].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-                mixed ^= mixed >> np.uint64(29)
-            new = np.ones(len(words), bool)
+            codes = reading[places]
+            mixed = hashed([codes[k : k + n] for k in range(WINDOW)])
+            only_slots = np.flatnonzero(throughout(codes <= NAME))
+            mixed[only_slots] = hashed([self.values[places[only_slots + k]] for k in range(WINDOW)])
+            new = within.copy()
             for earlier in hashes:
                 new &= earlier != mixed
             hashes.append(mixed)
             found.append(np.flatnonzero(new))
-        which = np.concatenate(found)
-        return np.concatenate([h[i] for h, i in zip(hashes, found)]).view(np.int64), numbers[which], words[which]
+        return np.concatenate([h[i] for h, i in zip(hashes, found)]), np.concatenate(found), places
+
+
+def hashed(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for the codes that have the same place in all of ``words``."""
+    mixed = np.zeros(len(words[0]), np.uint64)
+    for codes in words:
+        mixed ^= codes.view(np.uint64)
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed.view(np.int64)
 
 
 def names_in(raw: list[str]) -> set[str]:
@@ -174,7 +180,8 @@ def _question_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         names = [names_in(raw) for raw in t.raw]
         known = [x for own, raw in zip(names, t.raw) for x in (*(w.strip(EDGES).lower() in own for w in raw), False)]
         template = np.where(t.begins & ~np.array([*known, False][: len(t.begins)], bool), t.caseless, t.written)
-        hashes, numbers, words = t.windows(template, t.caseless)
+        hashes, numbers, places = t.windows(template, t.caseless)
+        words = places[numbers[:, None] + np.arange(WINDOW)]
         owner = np.searchsorted(t.starts, words[:, 0], side="right") - 1
         _, once = np.unique(numbers, return_index=True)
         sizes = np.bincount(owner[once], minlength=len(batch))
@@ -199,10 +206,11 @@ def _document_windows(bits: np.ndarray) -> Callable:
             hashes, numbers, places = t.windows(np.where(t.begins, t.caseless, t.written), t.written, t.caseless)
             bit = hashes & (FILTER_BITS - 1)
             known = np.flatnonzero(bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1)
-            owner = pa.array(np.searchsorted(t.starts, places[known, 0], side="right") - 1)
+            found = places[numbers[known, None] + np.arange(WINDOW)]
+            owner = pa.array(np.searchsorted(t.starts, found[:, 0], side="right") - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch["row"].take(owner), batch["doc_id"].take(owner), pa.array(hashes[known]),
-                 pa.array(numbers[known]), _lists(t.values[places[known]])],
+                 pa.array(numbers[known]), _lists(t.values[found])],
                 names=["row", "doc_id", "hash", "found", "values"],
             )
 
