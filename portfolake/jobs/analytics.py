@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portfolake.jobs.common import computed_once, stored_tables
-from portfolake.plans import holdings, lots, risk, sketches, timeseries
+from portfolake.plans import holdings, lots, money_weighted, risk, sketches, timeseries
 
 
 def fifo_realized_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,6 +73,12 @@ def time_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
     return timeseries.time_weighted_return(s.trades, s.prices)
 
 
+def money_weighted_return(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly return per customer that counts money for as long as it was invested."""
+    s = stored_tables(spark, source_dir, used_often=("prices",))
+    return money_weighted.money_weighted_return(s.trades, s.prices)
+
+
 def portfolio_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day value at risk and expected shortfall of every customer, from the year's daily returns."""
     s = stored_tables(spark, source_dir, used_often=("prices",))
