@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from portfolake.jobs.loads import _store_with_instruments, new_store
 from portfolake.sources.landed import landed_path
+from portfolake.sources.store import TableStore
 from portfolake.streaming import pipelines as sp
+from portfolake.streaming import running
 
 
 def _ingested_trades(spark: SparkSession, source_dir: str, label: str):
@@ -21,6 +23,12 @@ def _ingested_trades(spark: SparkSession, source_dir: str, label: str):
     return store
 
 
+def _kept_current(store: TableStore, result: running.RunningResult) -> DataFrame:
+    results = running.result_store(store.spark, f"{store.root}/_results")
+    sp.keep_current(result, store, results, f"{store.root}/_checkpoints/{result.parts.name}")
+    return running.current(result, results)
+
+
 def stream_trade_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored trades after streaming ingest of the landed trade files."""
     return _ingested_trades(spark, source_dir, "stream-trades").read("trades")
@@ -28,10 +36,7 @@ def stream_trade_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_net_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-pair bought, sold and net quantities maintained from the stored trade stream."""
-    store = _ingested_trades(spark, source_dir, "stream-positions")
-    snaps = f"{store.root}/_results/net_positions"
-    sp.net_positions_stream(store, f"{store.root}/_checkpoints/positions", snaps)
-    return sp.read_snapshot(spark, snaps)
+    return _kept_current(_ingested_trades(spark, source_dir, "stream-positions"), running.NET_POSITIONS)
 
 
 def stream_large_trade_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,36 +49,28 @@ def stream_large_trade_alerts(spark: SparkSession, source_dir: str) -> DataFrame
 
 def stream_instrument_volume_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly volume per instrument from the stored trade stream, late landings dropped."""
-    store = _ingested_trades(spark, source_dir, "stream-windows")
-    snaps = f"{store.root}/_results/windows"
-    sp.volume_windows_stream(store, f"{store.root}/_checkpoints/windows", snaps)
-    out = sp.read_snapshot(spark, snaps).filter(F.col("n_trades") > 0)
-    return out.select(
+    volume = _kept_current(_ingested_trades(spark, source_dir, "stream-windows"), running.VOLUME_WINDOWS)
+    return volume.filter(F.col("n_trades") > 0).select(
         "instrument_id",
-        F.col("w.start").cast("timestamp").alias("window_start"),
-        F.col("w.end").cast("timestamp").alias("window_end"),
+        F.col("window_start").cast("timestamp").alias("window_start"),
+        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp").alias("window_end"),
         "n_trades",
-        F.col("buy_qty").cast("decimal(38,6)").alias("buy_qty"),
-        F.col("sell_qty").cast("decimal(38,6)").alias("sell_qty"),
-        F.col("turnover").cast("decimal(38,12)").alias("turnover"),
+        "buy_qty",
+        "sell_qty",
+        "turnover",
     )
 
 
 def stream_customer_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer activity sessions kept current from the stored trade stream."""
-    store = _ingested_trades(spark, source_dir, "stream-sessions")
-    snaps = f"{store.root}/_results/sessions"
-    sp.sessions_stream(store, f"{store.root}/_checkpoints/sessions", snaps)
-    return sp.read_snapshot(spark, snaps)
+    return _kept_current(_ingested_trades(spark, source_dir, "stream-sessions"), running.CUSTOMER_SESSIONS)
 
 
 def stream_latest_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest stored price per instrument, maintained as price files are ingested."""
     store = _store_with_instruments(spark, source_dir, "stream-prices")
     sp.ingest_prices(spark, landed_path(source_dir, "prices"), store, f"{store.root}/_checkpoints/ingest")
-    snaps = f"{store.root}/_results/latest"
-    sp.latest_prices_stream(store, f"{store.root}/_checkpoints/latest", snaps)
-    return sp.read_snapshot(spark, snaps)
+    return _kept_current(store, running.LATEST_PRICES).select("instrument_id", "date", F.col("price").alias("latest_price"))
 
 
 def stream_fx_rate_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,11 +12,9 @@ several streams can fill one store.
 
 Downstream streams read the stored table itself as a file stream (each
 published batch folder is new input), so they see exactly the stored rows:
-skipped repeats and rejects never reach them.  Their state (per-pair totals,
-newest price per instrument, hourly windows) lives in the checkpointed state
-store and survives restarts.  Results are written as complete snapshots per
-micro-batch (one folder per batch id, the highest is current) or, for
-alerts, through the file sink whose log makes the output exactly-once.
+skipped repeats and rejects never reach them.  What they keep current, such as
+positions or sessions, is described in ``streaming.running``; alerts go through
+the file sink, whose log makes the output exactly-once.
 """
 
 from __future__ import annotations
@@ -27,21 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from portfolake.functions.columns import (
-    execution_wall_clock,
-    hours_between,
-    is_buy,
-    is_sell,
-    notional,
-)
+from portfolake.functions.columns import notional
 from portfolake.operators.keys import first_per_key, skip_stored
-from portfolake.plans import activity, fx, loads
-from portfolake.plans.portfolio import trade_totals
-from portfolake.schemas import ARRIVAL_ORDER, DEFAULT_FX_RANGE, PRICES, TRADES
+from portfolake.plans import fx, loads
+from portfolake.schemas import ARRIVAL_ORDER, DEFAULT_FX_RANGE
 from portfolake.sources.store import BATCH_COLUMN, TableStore
+from portfolake.streaming.running import RunningResult, add_rows
 
 LARGE_NOTIONAL = 100_000
-LATE_WINDOW_HOURS = 48
 
 
 def epoch_label(epoch_id: int) -> str:
@@ -73,17 +64,15 @@ def _landed_stream(spark: SparkSession, landed: str, files_per_batch: int | None
     return reader.parquet(single if fs.getFileStatus(path).isFile() else landed)
 
 
-def stored_stream(store: TableStore, table: str) -> DataFrame:
+def stored_stream(store: TableStore, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The stored table as a stream of its published batches."""
     spec = store.specs[table]
     schema = T.StructType([*spec.schema.fields, T.StructField(BATCH_COLUMN, T.StringType())])
     path = store.table_path(table)
-    return (
-        store.spark.readStream.schema(schema)
-        .option("basePath", path)
-        .parquet(f"{path}/{BATCH_COLUMN}=*")
-        .select(*spec.columns)
-    )
+    reader = store.spark.readStream.schema(schema).option("basePath", path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{path}/{BATCH_COLUMN}=*").select(*spec.columns)
 
 
 # -- ingest ------------------------------------------------------------------------
@@ -162,44 +151,16 @@ def ingest_fx(
 # -- running results ---------------------------------------------------------------
 
 
-def _snapshot_writer(folder: str):
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/{epoch_label(epoch_id)}")
-
-    return handle
-
-
-def latest_snapshot(spark: SparkSession, folder: str, before: str | None = None) -> str | None:
-    """Path of the newest complete snapshot in ``folder``, or of the newest before one; None if there is none."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = sorted(
-        st.getPath().getName()
-        for st in fs.listStatus(path)
-        if st.isDirectory()
-        and (before is None or st.getPath().getName() < before)
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-    )
-    return f"{folder}/{names[-1]}" if names else None
-
-
-def read_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest complete snapshot written by a snapshot stream."""
-    path = latest_snapshot(spark, folder)
-    if path is None:
-        raise FileNotFoundError(f"no snapshot in {folder}")
-    return spark.read.parquet(path)
+def keep_current(
+    result: RunningResult, store: TableStore, results: TableStore, checkpoint: str, files_per_batch: int | None = None
+):
+    """Adds everything newly stored in the result's table to the result."""
+    results.create_missing([result.parts.name])
 
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        add_rows(result, results, batch, batch_label(store.spark, checkpoint, epoch_id))
 
-def net_positions_stream(store: TableStore, checkpoint: str, snapshots: str):
-    """Running bought, sold and net quantities per customer and instrument."""
-    totals = trade_totals(stored_stream(store, "trades")).withColumn(
-        "current_qty", (F.col("qty_buys") - F.col("qty_sells")).cast("decimal(38,6)")
-    )
-    return _run(totals.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(snapshots)), checkpoint)
+    return _run(stored_stream(store, result.source, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
 
 
 def large_trade_alerts_stream(store: TableStore, checkpoint: str, sink: str, threshold: int = LARGE_NOTIONAL):
@@ -211,68 +172,3 @@ def large_trade_alerts_stream(store: TableStore, checkpoint: str, sink: str, thr
         .select("customer_id", "execution_time", "instrument_id", "direction", "notional")
     )
     return _run(alerts.writeStream.format("parquet").option("path", sink), checkpoint)
-
-
-def latest_prices_stream(store: TableStore, checkpoint: str, snapshots: str):
-    """Newest stored price per instrument, kept current as price batches are stored."""
-    latest = (
-        stored_stream(store, "prices")
-        .groupBy("instrument_id")
-        .agg(F.max(F.struct("date", "price")).alias("_l"))
-        .select("instrument_id", F.col("_l.date").alias("date"), F.col("_l.price").alias("latest_price"))
-    )
-    return _run(latest.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(snapshots)), checkpoint)
-
-
-def volume_windows_stream(store: TableStore, checkpoint: str, snapshots: str):
-    """Hourly volume per instrument; a trade counts only if it landed within 48 hours
-    of its window's end, the others are counted as dropped."""
-    trades = stored_stream(store, "trade_landings").filter(activity.well_formed_execution_time())
-    w = F.window(execution_wall_clock(), "1 hour")
-    per = trades.withColumn("w", w).withColumn(
-        "_late_h", hours_between(F.col("w.end").cast("timestamp_ntz"), F.col("landed_at"))
-    )
-    counted = per.withColumn("counted", F.col("_late_h") <= LATE_WINDOW_HOURS)
-    agg = counted.groupBy("instrument_id", "w").agg(
-        F.count(F.when(F.col("counted"), 1)).alias("n_trades"),
-        F.count(F.when(~F.col("counted"), 1)).alias("n_dropped"),
-        F.sum(F.when(F.col("counted") & is_buy(), F.col("execution_size")).otherwise(F.lit(0))).alias("buy_qty"),
-        F.sum(F.when(F.col("counted") & is_sell(), F.col("execution_size")).otherwise(F.lit(0))).alias("sell_qty"),
-        F.sum(F.when(F.col("counted") & (is_buy() | is_sell()), notional()).otherwise(F.lit(0))).alias("turnover"),
-    )
-    return _run(agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(snapshots)), checkpoint)
-
-
-def sessions_stream(store: TableStore, checkpoint: str, snapshots: str, gap_minutes: int = 30):
-    """Customer sessions kept current: each micro-batch of stored trades re-derives the
-    sessions of the customers it touches from their stored history, so late trades can
-    join or merge sessions; other customers' sessions are carried over unchanged."""
-    from portfolake.plans.timeseries import customer_sessions
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = batch.select("customer_id").distinct()
-        fresh = customer_sessions(store.read("trades").join(touched, "customer_id", "left_semi"), gap_minutes)
-        # A replayed micro-batch starts from what was there before its first attempt.
-        previous = latest_snapshot(spark, snapshots, before=epoch_label(epoch_id))
-        if previous is not None:
-            kept = spark.read.parquet(previous).join(touched, "customer_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        fresh.write.mode("overwrite").parquet(f"{snapshots}/{epoch_label(epoch_id)}")
-
-    return _run(stored_stream(store, "trades").writeStream.foreachBatch(handle), checkpoint)
-
-
-__all__ = [
-    "ingest_trades",
-    "ingest_prices",
-    "ingest_fx",
-    "net_positions_stream",
-    "large_trade_alerts_stream",
-    "latest_prices_stream",
-    "volume_windows_stream",
-    "sessions_stream",
-    "read_snapshot",
-    "PRICES",
-    "TRADES",
-]

@@ -3,12 +3,17 @@ one full load, and streams survive a restart without loss or duplicates."""
 
 import os
 import tempfile
+from decimal import Decimal as D
+
+from pyspark.sql import functions as F
 
 from portfolake.jobs import loads as load_jobs
-from portfolake.plans import ingest, loads
+from portfolake.plans import ingest, loads, portfolio, timeseries
+from portfolake.schemas import TRADES
 from portfolake.sources.landed import landed_path, read_landed
 from portfolake.sources.store import TableStore
 from portfolake.streaming import pipelines as sp
+from portfolake.streaming import running
 
 
 def fresh_store(spark):
@@ -74,19 +79,71 @@ def test_streams_of_part_files_fill_one_store(spark, small):
     assert rows(store.read("trades").select("customer_id", "execution_time")) == rows(expected)
 
 
-def test_replayed_micro_batch_keeps_sessions(spark, small):
+def plain_results(store):
+    """Each running result computed from the whole stored table at once."""
+    hours = running.VOLUME_WINDOWS.part(store.read("trade_landings"))
+    newest = portfolio.latest_prices(store.read("prices")).select("date", "latest_price", "instrument_id")
+    totals = portfolio.trade_totals(store.read("trades"))
+    return [
+        (running.NET_POSITIONS, totals.selectExpr("*", "qty_buys - qty_sells")),
+        (running.LATEST_PRICES, newest),
+        (running.VOLUME_WINDOWS, hours),
+        (running.CUSTOMER_SESSIONS, timeseries.customer_sessions(store.read("trades"))),
+    ]
+
+
+def test_running_results_survive_stops_and_replays(spark, small):
+    """Files are stored in no order of time and streamed one by one; the last micro-batch runs twice."""
     store = fresh_store(spark)
     store.create_missing()
     ingest.load_instruments(store, read_landed(spark, small, "instruments"))
-    sp.ingest_trades(spark, landed_path(small, "trades"), store, f"{store.root}/_checkpoints/ingest")
-    checkpoint, snapshots = f"{store.root}/_checkpoints/sessions", f"{store.root}/_results/sessions"
-    sp.sessions_stream(store, checkpoint, snapshots)
-    before = rows(sp.read_snapshot(spark, snapshots))
-    # Without its commit log the stream runs its last micro-batch again.
-    for name in os.listdir(f"{checkpoint}/commits"):
-        os.remove(f"{checkpoint}/commits/{name}")
-    sp.sessions_stream(store, checkpoint, snapshots)
-    assert rows(sp.read_snapshot(spark, snapshots)) == before
+    trades, prices = (read_landed(spark, small, t) for t in ("trades", "prices"))
+    instruments = store.read("instruments")
+    landings = loads.stored_trades(trades, instruments).join(
+        trades.groupBy("customer_id", "execution_time").agg(
+            *(F.min(c).alias(c) for c in ("source_file", "line_no", "landed_at"))
+        ),
+        ["customer_id", "execution_time"],
+    )
+    tables = {"trades": landings, "trade_landings": landings, "prices": loads.stored_prices(prices, instruments)}
+    for name, table in tables.items():
+        for n in range(3):
+            store.commit(name, table.filter(f"pmod(hash(*), 3) = {n}").coalesce(1), f"part-{n}")
+    results = running.result_store(spark, f"{store.root}/_results")
+    for result, expected in plain_results(store):
+        checkpoint = f"{store.root}/_checkpoints/{result.parts.name}"
+        sp.keep_current(result, store, results, checkpoint, files_per_batch=1)
+        assert len(results.committed_batches(result.parts.name)) == 3
+        assert rows(running.current(result, results)) == rows(expected)
+        # Without its last commit the stream runs that micro-batch again.
+        last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+        for name in (last, f".{last}.crc"):
+            os.remove(f"{checkpoint}/commits/{name}")
+        sp.keep_current(result, store, results, checkpoint, files_per_batch=1)
+        assert rows(running.current(result, results)) == rows(expected)
+
+
+def test_a_late_trade_writes_one_row_and_joins_two_sessions(spark):
+    """Trades are made up for the test; every second part is folded."""
+    results = running.result_store(spark, tempfile.mkdtemp(prefix="results-"))
+
+    def add(label, *times):
+        made_up = [(1, f"2020-03-02 {t}:00.000000", "BUY", D(2), D(5), 7) for t in times]
+        running.add_rows(running.CUSTOMER_SESSIONS, results, spark.createDataFrame(made_up, TRADES.schema), label, most_parts=2)
+
+    def sessions():
+        got = running.current(running.CUSTOMER_SESSIONS, results)
+        return sorted((f"{r.session_start:%H:%M}", f"{r.session_end:%H:%M}", r.n_trades, r.turnover) for r in got.collect())
+
+    add("a", "10:00", "10:50", "23:50")
+    assert sessions() == [("10:00", "10:00", 1, 10), ("10:50", "10:50", 1, 10), ("23:50", "23:50", 1, 10)]
+    add("b", "10:25")
+    assert results.read("customer_sessions", "b").count() == 1
+    assert sessions() == [("10:00", "10:50", 3, 30), ("23:50", "23:50", 1, 10)]
+    assert results.read("customer_sessions").count() == 2
+    add("b", "10:25")
+    add("c", "11:20", "11:51")
+    assert sessions() == [("10:00", "11:20", 4, 40), ("11:51", "11:51", 1, 10), ("23:50", "23:50", 1, 10)]
 
 
 def test_half_written_rejects_are_completed(spark):
