@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portfolake.jobs.common import computed_once, stored_tables
-from portfolake.plans import holdings, lots, money_weighted, risk, sketches, timeseries
+from portfolake.jobs.common import computed_once, landed, stored_instruments, stored_tables
+from portfolake.plans import holdings, loads, lots, money_weighted, retention, risk, sketches, timeseries
 
 
 def fifo_realized_pnl(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,11 +53,11 @@ def stratified_trade_sample(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """K-means behavioural segments of customers from their trading features."""
+    """K-means behavioural segments of customers from what they trade and what they hold."""
     from portfolake.plans import behaviour
 
-    s = stored_tables(spark, source_dir)
-    return behaviour.customer_segments(s.trades, s.instruments)
+    s = stored_tables(spark, source_dir, used_often=("trades",))
+    return behaviour.customer_segments(s.trades, s.prices, s.instruments)
 
 
 def trade_anomaly_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,3 +88,9 @@ def portfolio_value_at_risk(spark: SparkSession, source_dir: str) -> DataFrame:
 def also_held_instruments(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every instrument, the ten others that its holders most often hold too."""
     return holdings.also_held(stored_tables(spark, source_dir).trades)
+
+
+def inactive_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each customer is to make no trade in the last quarter of 2020, as seen before it."""
+    trades = loads.stored_trades(landed(spark, source_dir, "trades"), stored_instruments(spark, source_dir), keep_provenance=True)
+    return retention.inactivity_scores(computed_once(trades.select("customer_id", "execution_time", "landed_at"), "landed-times"))

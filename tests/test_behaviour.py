@@ -9,6 +9,7 @@ TRADES = (
     "customer_id bigint, execution_time string, direction string, execution_size decimal(18,6), "
     "execution_price decimal(18,6), instrument_id bigint"
 )
+PRICES = "date string, price decimal(18,6), instrument_id bigint"
 
 
 def test_time_weighted_return_ignores_deposits(spark):
@@ -46,10 +47,26 @@ def test_every_customer_gets_a_segment(spark):
             rows.append((c, f"2020-03-{1 + k % 20:02d} 10:00:00.{k:06d}", "BUY" if k % 3 else "SELL", D(1 + c), D(5 + k), 1 + k % 4))
     trades = spark.createDataFrame(rows, TRADES)
     inst = spark.createDataFrame([(i, "Stock" if i % 2 else "ETF") for i in range(1, 5)], "instrument_id bigint, instrument_type string")
-    seg = behaviour.customer_segments(trades, inst, k=3).collect()
+    seg = behaviour.customer_segments(trades, spark.createDataFrame([("20200320", D(2), 1)], PRICES), inst, k=3).collect()
     assert len(seg) == 40 and {r.segment for r in seg} <= {0, 1, 2}
 
 
+def test_holdings_shape_the_segments(spark):
+    """Every second customer has sold its stock again; the others sold what they never had."""
+    rows = []
+    for c in range(20):
+        rows.append((c, "2020-03-01 10:00:00.000000", "BUY", D(3), D(10), 1))
+        rows.append((c, "2020-03-02 10:00:00.000000", "BUY", D(1), D(10), 2))
+        rows.append((c, "2020-03-03 10:00:00.000000", "SELL", D(3), D(10), 1 if c % 2 else 3))
+    trades = spark.createDataFrame(rows, TRADES)
+    prices = spark.createDataFrame([("20200303", D(10), 1), ("20200303", D(10), 2)], PRICES)
+    inst = spark.createDataFrame([(1, "Stock"), (2, "ETF"), (3, "ETF")], "instrument_id bigint, instrument_type string")
+    held = {r.customer_id: (r.current_value, r.concentration, r.main_type_share) for r in behaviour.holding_features(trades, prices, inst).collect()}
+    assert held[0] == (40.0, 0.625, 0.75) and held[1] == (10.0, 1.0, 1.0)
+    found = {(r.customer_id % 2, r.segment) for r in behaviour.customer_segments(trades, prices, inst, k=2).collect()}
+    assert len(found) == 2 and len({s for _, s in found}) == 2
+
+
 def test_anomaly_flags_work_on_thin_histories(spark):
     rows = [(1, f"2020-03-02 10:00:{k:02d}.000000", "BUY", D(1), D(10), 7) for k in range(15)]
     rows.append((1, "2020-03-02 10:59:59.000000", "BUY", D(1), D(1000000), 7))
