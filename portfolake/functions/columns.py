@@ -5,6 +5,8 @@ All are built-in Spark expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,13 +49,20 @@ def signed_size(direction: str = "direction", size: str = "execution_size") -> C
 
 
 def valued(qty: Column, price: Column) -> Column:
-    """Exact quantity x price.
+    """Exact quantity x price, for values below 10^25.
 
-    A quantity fits decimal(19,6) (13 integer digits); with a decimal(18,6)
-    price the product is decimal(38,12) with no lost digits.  ANSI mode turns
-    an out-of-range quantity into an error instead of a silent null.
+    Up to 13 digits before the point, the product of a quantity and a
+    decimal(18,6) price fits decimal(38,12).  Of larger quantities, the whole
+    trillions are multiplied apart from the rest.  ANSI mode turns a value out of
+    range into an error instead of a silent null.
     """
-    return (qty.cast("decimal(19,6)") * price).cast(AMOUNT_SUM)
+    trillion = F.lit(Decimal(10**12))
+    rest = qty % trillion
+    trillions = ((qty - rest) / trillion).cast("decimal(20,0)")
+    large = ((trillions * price).cast("decimal(20,6)") * trillion).cast("decimal(37,12)")
+    apart = large + (rest.cast("decimal(19,6)") * price).cast("decimal(37,12)")
+    fits = F.abs(qty) < F.lit(Decimal(10**13))
+    return F.when(fits, (qty.cast("decimal(19,6)") * price).cast(AMOUNT_SUM)).otherwise(apart.cast(AMOUNT_SUM))
 
 
 def total_return(value: Column, sells: Column, buys: Column) -> Column:

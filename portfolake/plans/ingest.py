@@ -52,31 +52,32 @@ def _publish_counted(store: TableStore, table: str, new_rows: DataFrame, label:
 
 
 def _load_keyed(
-    store: TableStore, table: str, validated: DataFrame, label: str
+    store: TableStore, table: str, landed: DataFrame, validated: DataFrame, label: str
 ) -> LoadCounts:
+    """Validation keeps every row, so what needs only the landed rows never waits for it."""
     spec = store.specs[table]
     rejects_path = store.write_rejects(table, loads.rejects(validated, table), label)
     valid = loads.text_as_empty(validated.filter(loads.is_valid()), spec)
     first = first_per_key(valid, spec.key, ARRIVAL_ORDER[table])
-    new_rows = skip_stored(first, store.read_near(table, validated), spec.key).select(*spec.columns)
-    read = validated.count()
+    new_rows = skip_stored(first, store.read_near(table, landed), spec.key).select(*spec.columns)
+    read = landed.count()
     rejected = store.spark.read.parquet(rejects_path).count()
     stored = _publish_counted(store, table, new_rows, label)
     return LoadCounts(table, read, rejected, read - rejected - stored, stored)
 
 
 def load_instruments(store: TableStore, landed: DataFrame, label: str | None = None) -> LoadCounts:
-    return _load_keyed(store, "instruments", loads.validate_instruments(landed), label or run_label())
+    return _load_keyed(store, "instruments", landed, loads.validate_instruments(landed), label or run_label())
 
 
 def load_prices(store: TableStore, landed: DataFrame, label: str | None = None) -> LoadCounts:
     validated = loads.validate_prices(landed, store.read("instruments"))
-    return _load_keyed(store, "prices", validated, label or run_label())
+    return _load_keyed(store, "prices", landed, validated, label or run_label())
 
 
 def load_trades(store: TableStore, landed: DataFrame, label: str | None = None) -> LoadCounts:
     validated = loads.validate_trades(landed, store.read("instruments"))
-    return _load_keyed(store, "trades", validated, label or run_label())
+    return _load_keyed(store, "trades", landed, validated, label or run_label())
 
 
 def load_prefixes(store: TableStore, landed: DataFrame, label: str | None = None) -> LoadCounts:
@@ -85,7 +86,7 @@ def load_prefixes(store: TableStore, landed: DataFrame, label: str | None = None
     validated = loads.validate_prefixes(landed)
     store.write_rejects("prefixes", validated.filter(~loads.is_valid()), label)
     accepted = validated.filter(loads.is_valid()).select("last_digit", "currency")
-    read = validated.count()
+    read = landed.count()
     stored = _publish_counted(store, "prefixes", accepted, label)
     return LoadCounts("prefixes", read, read - stored, 0, stored)
 

@@ -21,6 +21,7 @@ from portfolake.functions.columns import (
     notional,
     side_amount,
     signed_size,
+    valued,
     well_formed_execution_time,
 )
 from portfolake.plans.timeseries import dated_prices
@@ -119,7 +120,7 @@ def money_weighted_return(trades: DataFrame, prices: DataFrame) -> DataFrame:
     # One row, so this join only adds a column.
     counted = sound.join(F.broadcast(last), F.col("day") <= F.col("last_day"))
     # A position is the sum of its changes, so its value is the sum of theirs.
-    value = F.col("change").cast("decimal(19,6)") * F.col("price")
+    value = valued(F.col("change"), F.col("price"))
     daily = (
         counted.join(latest, "instrument_id", "left")
         .groupBy("customer_id", F.datediff("last_day", "day").alias("days"))

@@ -19,6 +19,7 @@ from portfolake.functions.columns import (
     compact_date_as_date,
     iso_date_as_date,
     signed_size,
+    valued,
     well_formed_execution_time,
 )
 from portfolake.plans.portfolio import oversold_pairs, trade_totals
@@ -205,7 +206,7 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     held = sound.select(
         "customer_id",
         "instrument_id",
-        running.cast("decimal(19,6)").alias("_qty"),
+        running.cast(QTY_SUM).alias("_qty"),
         _price_day_number(F.col("day"), calendar).alias("_from"),
         F.lead("day").over(pair).alias("_next"),
     )
@@ -220,7 +221,7 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     daily = held.join(series, "instrument_id", "left").select(
         "customer_id", "_from", "_qty", F.posexplode(covered).alias("_k", "_price")
     )
-    value = F.when(F.col("_qty") != 0, F.col("_qty") * F.col("_price"))
+    value = F.when(F.col("_qty") != 0, valued(F.col("_qty"), F.col("_price")))
     sums = daily.groupBy("customer_id", (F.col("_from") + F.col("_k")).alias("_day")).agg(
         F.sum(value).alias("_value"), F.count(value).alias("n_positions")
     )

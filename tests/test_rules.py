@@ -4,11 +4,15 @@ All values are made up for the tests.
 """
 
 import datetime as dt
+import decimal
 from decimal import Decimal as D
 
-from portfolake.functions.columns import last_digit
-from portfolake.plans import fx, loads
+from pyspark.sql import functions as F
+
+from portfolake.functions.columns import last_digit, valued
+from portfolake.plans import fx, loads, timeseries
 from portfolake.plans import portfolio as pf
+from portfolake.schemas import PRICES, TRADES
 
 TRADE_SCHEMA = (
     "customer_id bigint, execution_time string, direction string, execution_size decimal(18,6), "
@@ -182,3 +186,22 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = {tuple(r) for r in loads.stored_trades(landed, inst).collect()}
     b = {tuple(r) for r in loads.stored_trades(landed.repartition(7), inst).collect()}
     assert a == b
+
+
+def test_large_quantities_are_valued_exactly(spark):
+    made_up = ["0", "-3.5", "9999999999999.999999", "10000000000000", "70000000000001.000001", "-123456789012345678.654321", None]
+    quantities = [(None if q is None else D(q),) for q in made_up]
+    table = spark.createDataFrame(quantities, "qty decimal(38,6)").selectExpr("qty", "cast(123456.789012 as decimal(18,6)) price")
+    with decimal.localcontext(prec=60):
+        for qty, price, value in table.select("qty", "price", valued(F.col("qty"), F.col("price"))).collect():
+            assert value == (None if qty is None else qty * price)
+
+
+def test_positions_of_trillions_have_daily_values(spark):
+    size = D(999_999_999_999)
+    bought = [(1, f"2020-01-02 10:00:00.{k:06d}", "BUY", size, D(1), 1) for k in range(20)]
+    trades = spark.createDataFrame(bought, TRADES.schema)
+    priced = spark.createDataFrame([("20200103", D(10), 1)], PRICES.schema)
+    (day,) = timeseries.daily_portfolio_value(trades, priced).collect()
+    (position,) = pf.valued_positions(trades, priced).collect()
+    assert day.market_value == position.current_value == size * 200
