@@ -44,10 +44,13 @@ def held_out() -> Column:
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Language and score of every document, learned from those that aren't held out."""
+    """Language and score of every document, learned from those that aren't held out.
+
+    If none of them names its language, nothing is known and every score is 0.
+    """
     documents = read_table(spark, source_dir, "documents")
     found = identify_languages(documents, documents.filter(~held_out()))
-    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

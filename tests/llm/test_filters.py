@@ -1,6 +1,7 @@
 """Quality rules, language identification, URL rules and decontamination, against plain versions."""
 
 import re
+import tempfile
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from portfolake.llm.decontamination import contaminated
 from portfolake.llm.language_id import identify_languages, labelled_sample
 from portfolake.llm.quality_rules import quality_verdicts
+from portfolake.llm.queries import document_languages
 from portfolake.llm.url_rules import judge_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -221,3 +223,10 @@ def test_whole_copies_equal_a_plain_search(spark, data_root):
     wanted = {(d, i) for d, text in texts.items() for i, q in questions.items() if len(q.split()) >= 9 and q in text}
     found = {(r["doc_id"], r["item_id"]) for r in contaminated(docs, items).filter("share = 1").collect()}
     assert wanted and wanted <= found
+
+
+def test_documents_without_any_known_language_score_zero(spark):
+    folder = tempfile.mkdtemp(prefix="languages-")
+    rows = [(i, "made up for the test", None, "a") for i in range(8)] + [(9, None, None, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+    assert [r.score for r in document_languages(spark, folder).collect()] == [0.0] * 9
