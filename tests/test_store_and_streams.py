@@ -1,11 +1,13 @@
 """Loads into a store: re-runs add nothing, landing-by-landing and restarted loads equal
 one full load, and streams survive a restart without loss or duplicates."""
 
+import datetime as dt
 import os
 import tempfile
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from portfolake.jobs import loads as load_jobs
 from portfolake.plans import ingest, loads, portfolio, timeseries
@@ -49,6 +51,22 @@ def test_landing_by_landing_equals_full_load(spark, small):
     assert rows(store.read("trades")) == full
 
 
+def test_restarted_load_does_not_list_the_table_for_every_landing(spark, small, monkeypatch, tmp_path):
+    landed_at = [dt.datetime(2020, 6, 20, 23) + dt.timedelta(days=k) for k in range(30)]
+    trades = [(k, "2020-06-01 10:00:00.000000", "BUY", D(1), D(1), 7, f"f{k}", 2, t) for k, t in enumerate(landed_at)]
+    columns = [*TRADES.columns, "source_file", "line_no", "landed_at"]
+    schema = T.StructType([read_landed(spark, small, "trades").schema[c] for c in columns])
+    spark.createDataFrame(trades, schema).write.parquet(landed_path(str(tmp_path), "trades"))
+    schema = read_landed(spark, small, "instruments").schema
+    known = {"instrument_id": 7, "source_file": "i", "line_no": 2}
+    instruments = spark.createDataFrame([tuple(known.get(c) for c in schema.names)], schema)
+    instruments.write.parquet(landed_path(str(tmp_path), "instruments"))
+    listed, list_batches = [], TableStore.committed_batches
+    monkeypatch.setattr(TableStore, "committed_batches", lambda self, name: listed.append(name) or list_batches(self, name))
+    assert load_jobs.restart_trade_load(spark, str(tmp_path)).count() == len(landed_at)
+    assert len(listed) < len(landed_at)
+
+
 def test_stream_restart_is_exactly_once(spark, small):
     store = fresh_store(spark)
     store.create_missing()
