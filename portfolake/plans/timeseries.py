@@ -178,9 +178,11 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     A position holds from its trade day to the next one, so the positions of a
     pair cover all days from its first trade on.  Each instrument's prices form
     one array with an entry per price day, the newest price carried forward.  A
-    position meets that array once, takes the days that it covers, and is summed
-    up by customer and day before anything is shuffled again.  Closed positions
-    and those without a price add nothing but keep the customer's days.
+    position meets that array once and takes the days that it covers along to its
+    customer, as one row.  Only there it becomes a row per day, which is summed up
+    in place: the days of all positions are never shuffled, and the result lies by
+    customer_id, as windows and joins by customer need it.  Closed positions and
+    those without a price add nothing but keep the customer's days.
     """
     dated = dated_prices(prices)
     calendar = _price_days(dated)
@@ -195,10 +197,11 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
     series = steps.select("instrument_id", series.alias("_prices"))
 
     day = F.when(well_formed_execution_time(), F.try_to_date(F.substring("execution_time", 1, 10), "yyyy-MM-dd"))
-    changes = trades.groupBy("customer_id", "instrument_id", day.alias("day")).agg(F.sum(signed_size()).alias("_change"))
     # These few rows grow into one per day held: a stated number of partitions keeps them spread.
     partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    changes = changes.repartition(partitions, "customer_id", "instrument_id")
+    sizes = trades.select("customer_id", "instrument_id", day.alias("day"), signed_size().alias("_size"))
+    sizes = sizes.repartition(partitions, "customer_id", "instrument_id")
+    changes = sizes.groupBy("customer_id", "instrument_id", "day").agg(F.sum("_size").alias("_change"))
     pair = Window.partitionBy("customer_id", "instrument_id").orderBy("day")
     in_all = F.sum("_change").over(pair.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     sound = changes.withColumn("_total", in_all).filter((F.col("_total") >= 0) & F.col("day").isNotNull())
@@ -214,12 +217,13 @@ def daily_portfolio_value(trades: DataFrame, prices: DataFrame) -> DataFrame:
         "_n", F.coalesce(_price_day_number(F.col("_next"), calendar), n_days) - F.col("_from")
     ).filter(F.col("_n") > 0)
 
-    covered = F.coalesce(
-        F.slice("_prices", F.col("_from") + 1, F.col("_n")),
-        F.array_repeat(F.lit(None).cast("decimal(18,6)"), F.col("_n")),
+    unknown = F.array_repeat(F.lit(None).cast("decimal(18,6)"), F.col("_n"))
+    priced = F.when(F.col("_qty") != 0, F.slice("_prices", F.col("_from") + 1, F.col("_n")))
+    covered = held.join(series, "instrument_id", "left").select(
+        "customer_id", "_from", "_qty", F.coalesce(priced, unknown).alias("_covered")
     )
-    daily = held.join(series, "instrument_id", "left").select(
-        "customer_id", "_from", "_qty", F.posexplode(covered).alias("_k", "_price")
+    daily = covered.repartition(partitions, "customer_id").select(
+        "customer_id", "_from", "_qty", F.posexplode("_covered").alias("_k", "_price")
     )
     value = F.when(F.col("_qty") != 0, valued(F.col("_qty"), F.col("_price")))
     sums = daily.groupBy("customer_id", (F.col("_from") + F.col("_k")).alias("_day")).agg(

@@ -109,3 +109,17 @@ def test_daily_values_of_empty_tables(spark):
     trades = spark.createDataFrame([], TRADES)
     prices = spark.createDataFrame([], "date string, price decimal(18,6), instrument_id bigint")
     assert timeseries.daily_portfolio_value(trades, prices).count() == 0
+
+
+def test_daily_values_of_positions_are_not_shuffled(spark):
+    trades = spark.createDataFrame([(1, "2020-01-02 10:00:00.000000", "BUY", D(3), D(10), 7)], TRADES)
+    prices = spark.createDataFrame([("20200102", D(10), 7), ("20200103", D(12), 7)], PRICES)
+    rates = spark.createDataFrame([("EUR", "2020-01-03", D(2))], "currency string, date string, rate decimal(18,8)")
+    preferred = spark.createDataFrame([(1, "EUR")], "customer_id bigint, fav_currency string")
+    values = timeseries.daily_portfolio_value(trades, prices)
+    converted = timeseries.daily_value_in_currency(values, preferred, rates)
+    assert [r.value_fav_currency for r in converted.orderBy("date").collect()] == [None, D(72)]
+    for result in (values, timeseries.portfolio_drawdown(values)):
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        # What is done with the days of positions stands above the step that lists them.
+        assert "hashpartitioning" not in plan[: plan.index("posexplode")]
