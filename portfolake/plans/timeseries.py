@@ -247,7 +247,8 @@ def daily_value_in_currency(
     d = daily_values.join(pref, "customer_id").withColumn(
         "_iso", F.date_format(F.to_date("date", "yyyyMMdd"), "yyyy-MM-dd")
     )
-    return d.join(rates, ["fav_currency", "_iso"], "left").select(
+    # One row per currency code and day of the span, whatever the number of customers.
+    return d.join(F.broadcast(rates), ["fav_currency", "_iso"], "left").select(
         "customer_id",
         "date",
         "fav_currency",
