@@ -119,7 +119,7 @@ def test_daily_values_of_positions_are_not_shuffled(spark):
     values = timeseries.daily_portfolio_value(trades, prices)
     converted = timeseries.daily_value_in_currency(values, preferred, rates)
     assert [r.value_fav_currency for r in converted.orderBy("date").collect()] == [None, D(72)]
-    for result in (values, converted, timeseries.portfolio_drawdown(values)):
+    for result in (values, converted, timeseries.portfolio_drawdown(values), timeseries.time_weighted_return(trades, prices)):
         plan = result._jdf.queryExecution().executedPlan().toString()
         # What is done with the days of positions stands above the step that lists them.
         assert "hashpartitioning" not in plan[: plan.index("posexplode")]
