@@ -8,8 +8,9 @@ right matrix that the entries of the left row name.
 
 Places where tokens of both end cut a text into groups.  A token lies in one
 group, so the product of both tokenizers' group matrices links all tokens of a
-group with each other.  Long groups would have very many such links; their number
-is the product with a vector of ones, without writing them down.
+group with each other.  These matrices hold how often each id stands in a group,
+so a long run of equal tokens is one entry, and the product is taken some rows at a
+time, so it needs no more memory for long groups than for short ones.
 
 Links are weighed by how many documents hold the same pair of ids.  Pairs are
 counted within tasks first, and then joined to the documents' links.
@@ -35,6 +36,8 @@ from portfolake.llm.tokens import encoder, encoding, read_ranks
 PIECE_FILE = "piece_bpe_32k.model"
 #: Texts of about so many characters are aligned together, and rows of so many tokens multiplied at once.
 CHARACTERS, ROWS = 1_000_000, 250_000
+#: Links within groups that are written down at once, about.
+GROUP_LINKS = 2_000_000
 COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
 
 
@@ -77,6 +80,14 @@ def bytes_by_tokens(ends: np.ndarray) -> Sparse:
     return Sparse(np.arange(ends[-1] + 1, dtype=np.int32), np.repeat(tokens, np.diff(ends, prepend=0)))
 
 
+def ids_by_groups(groups: np.ndarray, ids: np.ndarray, n_groups: int) -> tuple[Sparse, np.ndarray]:
+    """The different ids of every group, and how often each stands there."""
+    width = int(ids.max(initial=0)) + 1
+    entries, times = np.unique(groups.astype(np.int64) * width + ids, return_counts=True)
+    sizes = np.bincount(entries // width, minlength=n_groups)
+    return Sparse(np.concatenate([[0], np.cumsum(sizes)]), entries % width), times
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """Per id the token's bytes, their number, and the id in decimal, followed by each of two separators."""
@@ -129,6 +140,24 @@ class Alignment:
             parts.append((rows + first, columns))
         self.link_a, self.link_b = (np.concatenate(x) for x in zip(*parts))
 
+    def group_links(self, together: int = GROUP_LINKS) -> Iterator[tuple[np.ndarray, ...]]:
+        """All pairs of ids that share a group: the group, both ids and how many of their tokens are linked, in parts."""
+        (left, a_times), (right, b_times) = (
+            ids_by_groups(x, ids, self.n_groups) for x, ids in ((self.a_group, self.a), (self.b_group, self.b))
+        )
+        # A row for each entry on the left, which names the row of its group on the right.
+        groups = np.repeat(np.arange(self.n_groups), np.diff(left.ends))
+        by_entry = Sparse(np.arange(len(groups) + 1), groups)
+        entries = Sparse(right.ends, np.arange(len(right.columns)))
+        until = np.concatenate([[0], np.cumsum(np.diff(right.ends)[groups])])
+        first = 0
+        while first < len(groups):
+            last = max(first + 1, int(np.searchsorted(until, until[first] + together, "right")) - 1)
+            rows, columns = by_entry.rows(first, last).times(entries)
+            rows += first
+            yield groups[rows], left.columns[rows], right.columns[columns], a_times[rows] * b_times[columns]
+            first = last
+
     def group_names(self, a: Vocabulary, b: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
         """Parts of the text form of all groups, and the end of every group in them."""
         n = self.n_groups
@@ -169,13 +198,15 @@ def _aligned(documents: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
                 names, name_ends = found.group_names(a, b)
                 group_text = found.a_text[np.searchsorted(found.a_group, np.arange(found.n_groups))]
                 groups = np.bincount(group_text, minlength=n)
-                in_group = np.bincount(found.b_group, minlength=found.n_groups)
+                n_group_links = np.zeros(n)
+                for shared, _, _, linked in found.group_links():
+                    n_group_links += np.bincount(group_text[shared], linked, minlength=n)
                 counts[:, held] = [
                     [len(x) for x in a_ids],
                     [len(x) for x in b_ids],
                     groups,
                     np.bincount(found.a_text[found.link_a], minlength=n),
-                    np.bincount(found.a_text, in_group[found.a_group], minlength=n),
+                    n_group_links,
                 ]
                 ends = [0, *name_ends[np.cumsum(groups) - 1]]
                 for i, first, last in zip(held, ends, ends[1:]):

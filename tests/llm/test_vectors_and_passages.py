@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from portfolake.llm.alignment import align_tokenizers
+from portfolake.llm.alignment import Alignment, align_tokenizers
 from portfolake.llm.passages import remove_repeated_passages
 from portfolake.llm.tokens import encoder, encoding, read_ranks
 from portfolake.llm.vector_codes import compress_vectors, with_label_errors
@@ -167,6 +168,19 @@ def test_alignment_matches_brute_force(spark):
     assert align_tokenizers(docs.limit(0)).count() == 0
 
 
+def test_ids_that_share_a_group():
+    sizes = SimpleNamespace(sizes=np.array([1, 2, 3]))
+    # Two texts: both sides' tokens end together after 3, 4 and 6 bytes of the first one, and after 6 of the second.
+    a = [np.array([0, 1, 0, 0, 0]), np.array([1, 1, 1])]
+    b = [np.array([1, 0, 0, 1]), np.array([2, 2])]
+    expected = Counter()
+    for group, left, right in ((0, [0, 1], [1, 0]), (1, [0], [0]), (2, [0, 0], [1]), (3, [1, 1, 1], [2, 2])):
+        expected.update((group, x, y) for x in left for y in right)
+    for together in (1, 3, 100):
+        parts = Alignment(a, b, sizes, sizes).group_links(together)
+        assert {tuple(row[:3]): row[3] for part in parts for row in np.stack(part, 1).tolist()} == expected
+
+
 def test_token_ids_of_very_long_runs():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
