@@ -51,6 +51,23 @@ def test_every_customer_gets_a_segment(spark):
     assert len(seg) == 40 and {r.segment for r in seg} <= {0, 1, 2}
 
 
+def test_segments_come_from_features_computed_once(spark):
+    trades = spark.createDataFrame([(c, f"2020-03-0{1 + c % 3} 10:00:00.000000", "BUY", D(1 + c), D(5), 1) for c in range(9)], TRADES)
+    inst = spark.createDataFrame([(1, "Stock")], "instrument_id bigint, instrument_type string")
+    seg = behaviour.customer_segments(trades, spark.createDataFrame([("20200320", D(2), 1)], PRICES), inst, k=2)
+    files = seg.inputFiles()
+    assert files and all("/customer-features-" in f for f in files)
+
+
+def test_segment_features(spark):
+    day = "2020-03-01 10:00:00.00000"
+    rows = [(1, f"{day}1", "BUY", D(2), D(10), 1), (1, f"{day}2", "SELL", D(1), D(10), 1), (1, f"{day}3", "Buy", D(3), D(10), 2), (1, "", "BUY", D(4), D(10), 9)]
+    trades = spark.createDataFrame(rows, TRADES)
+    inst = spark.createDataFrame([(1, "Stock"), (2, "Stock")], "instrument_id bigint, instrument_type string")
+    (r,) = behaviour.customer_features(trades, behaviour.pair_totals(trades), inst).collect()
+    assert (r.n_trades, r.turnover, r.n_instruments, r.n_types, r.sell_share, r.avg_notional, r.active_days) == (4, 70.0, 3, 1, 0.25, 25.0, 2)
+
+
 def test_holdings_shape_the_segments(spark):
     """Every second customer has sold its stock again; the others sold what they never had."""
     rows = []
