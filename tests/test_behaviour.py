@@ -40,6 +40,15 @@ def test_anomaly_flags_catch_an_outsized_trade(spark):
     assert flags.count() == 201
 
 
+def test_only_scores_are_joined_with_the_days_of_instruments(spark):
+    flags = behaviour.trade_anomaly_flags(spark.createDataFrame([(1, "2020-03-02 10:00:00.000000", "BUY", D(1), D(10), 7)], TRADES))
+    plan = flags._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    columns = plan.left().output().toString()
+    assert "size_z" in columns and "_hours" not in columns
+
+
 def test_every_customer_gets_a_segment(spark):
     rows = []
     for c in range(40):
