@@ -39,6 +39,8 @@ MIN_SHARE = 0.8
 FILTER_BITS = 2**27
 PART_BITS = 2**15
 REMEMBERED_WORDS = 200_000
+#: Characters of text whose windows a task holds at a time, about: some 30 MB of hashes and codes.
+CHARACTERS_AT_ONCE = 1_000_000
 NUMBER, UNIT, NAME = 1, 2, 3
 #: Units of measurement, time and money, singular and plural.
 UNITS = frozenset(
@@ -76,15 +78,23 @@ def amount(value: str) -> str:
 
 
 class Words(dict):
-    """Numbers raw words as they come, with their template codes.
-
-    ``codes`` has for every word its code as written, where a capital makes it a
-    name, its code without regard to capitals, and a hash of its value; then
-    whether it ends a sentence.  Tokens without letter or digit have code -1.
-    """
+    """Numbers raw words from 1 as they come, with their template codes."""
 
     def __init__(self) -> None:
-        self.codes: list[tuple[int, int, int, bool]] = []
+        self._codes = np.array([(0, 0, 0, True)], np.int64)
+        self._new: list[tuple[int, int, int, bool]] = []
+
+    def codes(self) -> np.ndarray:
+        """A row for every word, after one for the end of a text.
+
+        It has the word's code as written, where a capital makes it a name, its
+        code without regard to capitals, and a hash of its value; then whether it
+        ends a sentence.  Tokens without letter or digit have code -1.
+        """
+        if self._new:
+            self._codes = np.concatenate([self._codes, np.array(self._new, np.int64)])
+            self._new = []
+        return self._codes
 
     def __missing__(self, raw: str) -> int:
         word = raw.strip(EDGES)
@@ -98,11 +108,15 @@ class Words(dict):
             code = (UNIT, UNIT)
         else:
             code = (NAME if word[0].isupper() else value, value)
-        self.codes.append((*code, value, raw[-1] in ".!?:"))
-        self[raw] = len(self.codes) - 1
+        self._new.append((*code, value, raw[-1] in ".!?:"))
+        self[raw] = len(self) + 1
         return self[raw]
 
 
+def tokens(text: str) -> list[str]:
+    return text.replace("\n", " . ").split()
+
+
 class Templates:
     """All words of several texts in a row, with a 0 after each text.
 
@@ -111,14 +125,12 @@ class Templates:
     """
 
     def __init__(self, texts: list[str], words: Words) -> None:
-        self.raw = [text.replace("\n", " . ").split() for text in texts]
-        ids = [np.fromiter(map(words.__getitem__, r), np.int64, len(r)) for r in self.raw]
-        table = np.array([*words.codes, (0, 0, 0, True)], np.int64)
-        stop = np.array([len(table) - 1])
+        ids = [np.fromiter(map(words.__getitem__, tokens(text)), np.int64) for text in texts]
+        stop = np.array([0])
         joined = np.concatenate([x for i in ids for x in (i, stop)]) if ids else stop
-        self.written, self.caseless, self.values, ends = (column[joined] for column in np.ascontiguousarray(table.T))
+        self.written, self.caseless, self.values, ends = (column[joined] for column in words.codes().T)
         self.begins = np.concatenate([[True], ends[:-1] > 0])
-        self.starts = np.cumsum([0, *(len(r) + 1 for r in self.raw)])
+        self.starts = np.cumsum([0, *(len(i) + 1 for i in ids)])
 
     def windows(self, *readings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Hash of every window and the number of its first word in ``places``, which come third.
@@ -175,10 +187,12 @@ def _lists(rows: np.ndarray) -> pa.Array:
 
 def _question_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every question's windows, with the values of numbers, units and names in ``slots`` and 0 for other words."""
-    for batch in in_parts(batches):
-        t = Templates(batch["text"].to_pylist(), Words())
-        names = [names_in(raw) for raw in t.raw]
-        known = [x for own, raw in zip(names, t.raw) for x in (*(w.strip(EDGES).lower() in own for w in raw), False)]
+    for batch in in_parts(batches, CHARACTERS_AT_ONCE):
+        texts = batch["text"].to_pylist()
+        t = Templates(texts, Words())
+        raws = [tokens(text) for text in texts]
+        names = map(names_in, raws)
+        known = [x for own, raw in zip(names, raws) for x in (*(w.strip(EDGES).lower() in own for w in raw), False)]
         template = np.where(t.begins & ~np.array([*known, False][: len(t.begins)], bool), t.caseless, t.written)
         hashes, numbers, places = t.windows(template, t.caseless)
         words = places[numbers[:, None] + np.arange(WINDOW)]
@@ -198,7 +212,7 @@ def _document_windows(bits: np.ndarray) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = Words()
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, CHARACTERS_AT_ONCE):
             if len(words) > REMEMBERED_WORDS:
                 words = Words()
             t = Templates(batch["text"].to_pylist(), words)

@@ -2,11 +2,14 @@
 
 import re
 import tempfile
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from portfolake.llm.decontamination import contaminated
+from portfolake.llm.decontamination import FILTER_BITS, _document_windows, contaminated
 from portfolake.llm.language_id import identify_languages, labelled_sample
 from portfolake.llm.quality_rules import quality_verdicts
 from portfolake.llm.queries import document_languages
@@ -214,6 +217,19 @@ def test_questions_are_read_alone(spark):
     assert {r[:2] for r in together} == {(0, 1), (1, 1), (2, 1), (3, 1), (4, 2), (5, 2)}
 
 
+def test_windows_of_many_documents_take_little_memory():
+    # Texts made up for the test, 6 million characters in all.
+    texts = [" ".join(f"word{(i * k) % 5000}" for k in range(1, 700)) for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"row": range(1000), "doc_id": range(1000), "text": texts})
+    find = _document_windows(np.zeros(FILTER_BITS // 8, np.uint8))
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in find(iter([batch]))) == 0
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_whole_copies_equal_a_plain_search(spark, data_root):
     """Documents that hold a question word for word, in a table where some do."""
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
