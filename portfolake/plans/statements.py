@@ -38,37 +38,59 @@ def _counted(trades: DataFrame) -> DataFrame:
     return trades.join(oversold, PAIR, "left_anti").withColumn("day", day).filter("day IS NOT NULL")
 
 
+def _once(column: str) -> Column:
+    """The value in the month that a row stems from, null in the months that repeat it."""
+    return F.when(F.col("month") == F.col("since"), F.col(column))
+
+
 def monthly_statements(trades: DataFrame, prices: DataFrame, year: int = 2020) -> DataFrame:
     """One row per customer and month of ``year`` from the customer's first trade on.
 
-    Trades without a proper time and pairs that sold more than they bought don't
-    count.  Positions without a price are listed with a null value, which adds
-    nothing to the closing value.
+    Trades without a proper time, those without a customer and pairs that sold
+    more than they bought don't count.  Positions without a price are listed with
+    a null value, which adds nothing to the closing value.
+
+    Trades are shuffled once, by position, and positions once, by customer: all
+    later steps find their rows together.
     """
     first, last = F.lit(12 * year), F.lit(12 * year + 11)
-    counted = _counted(trades).withColumn("month", _month(F.col("day"))).filter(F.col("month") <= last)
-    monthly = counted.groupBy(*PAIR, "month").agg(
-        F.sum(signed_size()).alias("change"),
-        F.sum(side_amount(is_buy(), notional())).alias("bought"),
-        F.sum(side_amount(is_sell(), notional())).alias("sold"),
+    day = F.when(well_formed_execution_time(), F.try_to_date(F.substring("execution_time", 1, 10), "yyyy-MM-dd"))
+    size = F.when(F.col("customer_id").isNotNull(), F.col("execution_size")).alias("execution_size")
+    monthly = (
+        trades.select(*PAIR, _month(day).alias("month"), "direction", size, "execution_price")
+        .repartition(*PAIR)
+        .groupBy(*PAIR, "month")
+        .agg(
+            F.sum(signed_size()).alias("change"),
+            F.sum(side_amount(is_buy(), notional())).alias("bought"),
+            F.sum(side_amount(is_sell(), notional())).alias("sold"),
+        )
     )
-    flows = monthly.groupBy("customer_id", "month").agg(F.sum("bought").alias("bought"), F.sum("sold").alias("sold"))
-
-    running = Window.partitionBy(*PAIR).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = monthly.select(*PAIR, "month", F.sum("change").over(running).cast(QTY_SUM).alias("quantity"))
-    held = _covering(held, PAIR, last).filter("quantity <> 0")
+    pair = Window.partitionBy(*PAIR)
+    oversold = F.coalesce(F.col("total") < 0, F.lit(False)) & F.col("instrument_id").isNotNull()
+    counted = monthly.withColumn("total", F.sum("change").over(pair)).filter(~oversold & (F.col("month") <= last))
+    running = pair.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = counted.select(
+        *PAIR, "month", F.col("month").alias("since"), F.sum("change").over(running).cast(QTY_SUM).alias("quantity"), "bought", "sold"
+    )
+    # Months in which a position was closed stay for what was bought and sold.
+    held = _covering(held, PAIR, last).filter("quantity <> 0 OR month = since")
     closes = dated_prices(prices).groupBy("instrument_id", _month(F.col("day")).alias("month")).agg(F.max_by("price", "day").alias("price"))
-    positions = held.join(_covering(closes, ["instrument_id"], last), ["instrument_id", "month"], "left")
-    positions = positions.withColumn("value", valued(F.col("quantity"), F.col("price")))
-    listed = F.array_sort(F.collect_list(F.struct("instrument_id", "quantity", "price", "value")))
-    closing = positions.groupBy("customer_id", "month").agg(listed.alias("positions"), F.sum("value").alias("closing_value"))
-
-    begun = flows.groupBy("customer_id").agg(F.min("month").alias("month"))
-    months = begun.withColumn("month", F.explode(F.sequence("month", last)))
-    joined = months.join(flows, ["customer_id", "month"], "left").join(closing, ["customer_id", "month"], "left")
-    amounts = {c: F.coalesce(F.col(c), F.lit(0)).cast("decimal(37,12)") for c in ("bought", "sold", "closing_value")}
+    positions = held.join(_covering(closes, ["instrument_id"], last), ["instrument_id", "month"], "left").select(
+        *PAIR, "month", "quantity", "price", _once("bought").alias("bought"), _once("sold").alias("sold")
+    )
+    positions = positions.repartition("customer_id").withColumn("value", valued(F.col("quantity"), F.col("price")))
+    listed = F.when(F.col("quantity") != 0, F.struct("instrument_id", "quantity", "price", "value"))
+    totals = positions.groupBy("customer_id", "month").agg(
+        F.array_sort(F.collect_list(listed)).alias("positions"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(37,12)").alias(n) for n, c in (("closing_value", "value"), ("bought", "bought"), ("sold", "sold"))],
+    )
+
     before = F.lag("closing_value", 1, 0).over(Window.partitionBy("customer_id").orderBy("month"))
-    filled = joined.withColumns(amounts).withColumn("opening_value", before.cast("decimal(37,12)")).filter(F.col("month") >= first)
+    totals = totals.withColumns({"opening_value": before.cast("decimal(37,12)"), "since": F.col("month")})
+    # Only months without any position or trade are missing, so what they repeat is empty but for the flows.
+    filled = _covering(totals, ["customer_id"], last).filter(F.col("month") >= first)
+    filled = filled.withColumns({c: F.coalesce(_once(c), F.lit(0)).cast("decimal(37,12)") for c in ("opening_value", "bought", "sold")})
     gain = (F.col("closing_value") + F.col("sold")).cast("decimal(37,12)") - (F.col("opening_value") + F.col("bought")).cast("decimal(37,12)")
     return filled.select(
         "customer_id",
@@ -76,7 +98,7 @@ def monthly_statements(trades: DataFrame, prices: DataFrame, year: int = 2020) -
         *[F.col(c).cast(AMOUNT_SUM).alias(c) for c in ("opening_value", "bought", "sold")],
         gain.cast(AMOUNT_SUM).alias("gain"),
         F.col("closing_value").cast(AMOUNT_SUM).alias("closing_value"),
-        F.coalesce("positions", F.array().cast(closing.schema["positions"].dataType)).alias("positions"),
+        "positions",
     )
 
 

@@ -186,3 +186,20 @@ def test_statements_carry_positions_and_values_over(spark):
         ("2020-11", D(44), D(0), D(0), D(4), D(48), [(5, D(4), D(12), D(48))]),
         ("2020-12", D(48), D(7), D(60), D(5), D(0), [(6, D(1), None, None)]),
     ]
+
+
+def test_statements_read_trades_once_and_fill_months_without_any(spark):
+    from portfolake.plans.statements import monthly_statements
+
+    trades = [(1, "2020-08-05 00:00:00.000000", "BUY", D(4), D(10), 5), (1, "2020-08-07 00:00:00.000000", "SELL", D(4), D(15), 5)]
+    trades += [(1, "2020-11-06 00:00:00.000000", "BUY", D(2), D(7), 5), (1, "2020-11-06 00:00:00.000000", "SELL", D(1), D(7), 6)]
+    prices = spark.createDataFrame([("20200801", D(11), 5)], "date string, price decimal(18,6), instrument_id bigint")
+    found = monthly_statements(spark.createDataFrame(trades, TRADES), prices)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    assert sorted(tuple(r)[1:] for r in found.collect()) == [
+        ("2020-08", D(0), D(40), D(60), D(20), D(0), []),
+        ("2020-09", D(0), D(0), D(0), D(0), D(0), []),
+        ("2020-10", D(0), D(0), D(0), D(0), D(0), []),
+        ("2020-11", D(0), D(14), D(0), D(8), D(22), [(5, D(2), D(11), D(22))]),
+        ("2020-12", D(22), D(0), D(0), D(0), D(22), [(5, D(2), D(11), D(22))]),
+    ]
