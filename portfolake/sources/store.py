@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from portfolake.schemas import STORED_TABLES, TableSpec
 
 BATCH_COLUMN = "batch"
+#: Stored rows are written once and read often, so small files are worth a little more time.
+COMPRESSION = "zstd"
 #: Ends the label of a batch that replaces others, whose labels are in this file of its folder.
 REPLACING, REPLACED = "+replacing", "_replaced"
 
@@ -133,7 +135,7 @@ class TableStore:
         """Writes ``df`` to a fresh hidden staging folder and returns its path."""
         staging = f"{self.table_path(name)}/_staging/{label}-{uuid.uuid4().hex[:12]}"
         spec = self.specs[name]
-        df.select(*spec.columns).write.mode("errorifexists").parquet(staging)
+        df.select(*spec.columns).write.mode("errorifexists").parquet(staging, compression=COMPRESSION)
         return staging
 
     def publish(self, name: str, staging: str, label: str) -> bool:
@@ -174,7 +176,7 @@ class TableStore:
             df.select(*spec.columns, F.col(label_col).alias(BATCH_COLUMN))
             .write.mode("errorifexists")
             .partitionBy(BATCH_COLUMN)
-            .parquet(staging)
+            .parquet(staging, compression=COMPRESSION)
         )
         return staging
 

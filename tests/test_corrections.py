@@ -164,6 +164,11 @@ def test_a_withdrawn_file_leaves_no_trace(spark, store):
     assert quarantine.withdraw_file(store, "f2020-01-02", landed).count() == 0
 
 
+def test_stored_tables_are_packed_tightly(spark, store):
+    ingest.load_instruments(store, instruments(spark, 5))
+    assert all(".zstd." in f for f in store.read("instruments").inputFiles())
+
+
 def test_a_delivery_reads_only_stored_keys_of_its_time(spark, store):
     ingest.load_instruments(store, instruments(spark, 5))
     first = [trade(1, f"2020-01-{d:02d} 10:00:00.000000", 5, "2020-01-31") for d in range(1, 31)] + [trade(1, "", 5, "2020-01-31")]
