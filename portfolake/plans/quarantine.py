@@ -21,6 +21,7 @@ from portfolake.operators.keys import first_per_key, insert_if_absent
 from portfolake.plans import loads
 from portfolake.plans.ingest import run_label
 from portfolake.schemas import ARRIVAL_ORDER, TRADE_LANDINGS, TRADES
+from portfolake.session import computed_once
 from portfolake.sources.store import REPLACING, TableStore
 
 
@@ -72,6 +73,8 @@ def withdraw_file(store: TableStore, source_file: str, landed: DataFrame) -> Dat
     rivals = rivals.join(removed.select(*TRADES.key), list(TRADES.key), "left_semi")
     valid = loads.valid_trades(rivals, store.read("instruments"))
     instead = first_per_key(valid, TRADES.key, ARRIVAL_ORDER["trades"]).select(*TRADE_LANDINGS.columns)
+    # Few rows, found by going through all deliveries: once for the tables and the caller.
+    instead = computed_once(instead, "stored-instead")
     if batches:
         store.replace("trade_landings", affected.filter(~bad).unionByName(instead), label, batches)
         store.replace("trades", store.read("trade_landings", label + REPLACING), label, batches)

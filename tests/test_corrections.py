@@ -164,6 +164,15 @@ def test_a_withdrawn_file_leaves_no_trace(spark, store):
     assert quarantine.withdraw_file(store, "f2020-01-02", landed).count() == 0
 
 
+def test_what_a_withdrawal_returns_is_not_looked_up_again(spark, store):
+    landed = spark.createDataFrame([trade(1, "t1", 5, "2020-01-01"), trade(1, "t1", 5, "2020-01-02", size=2)], LANDED)
+    ingest.load_instruments(store, instruments(spark, 5))
+    quarantine.load_trades(store, landed)
+    found = quarantine.withdraw_file(store, "f2020-01-01", landed)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["change"], r["execution_size"]) for r in found.collect()) == [("removed", D(1)), ("stored", D(2))]
+
+
 def test_stored_tables_are_packed_tightly(spark, store):
     ingest.load_instruments(store, instruments(spark, 5))
     assert all(".zstd." in f for f in store.read("instruments").inputFiles())
