@@ -16,7 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from portfolake.functions.columns import (
+    amount_sum,
     compact_date_as_date,
+    execution_wall_clock,
     iso_date_as_date,
     signed_size,
     valued,
@@ -24,6 +26,8 @@ from portfolake.functions.columns import (
 )
 from portfolake.schemas import AMOUNT_SUM, QTY_SUM
 
+SESSION_GAP_MINUTES = 30
+
 
 def position_history(trades: DataFrame) -> DataFrame:
     """Per customer, instrument and trading day: net change and running position."""
@@ -278,59 +282,72 @@ def portfolio_drawdown(daily_values: DataFrame) -> DataFrame:
     )
 
 
-def customer_sessions(trades: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Runs of a customer's trades with at most ``gap_minutes`` between neighbours.
+def sessions_within_days(trades: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Runs of a customer's trades of one day with at most ``gap_minutes`` between neighbours.
 
-    Windows are partitioned by customer and day, so one very active customer
-    is spread over many tasks.  Only per-day summaries (one row per customer
-    and active day) are ordered per customer, to carry the previous day's last
-    trade and last session start across midnight.
+    Trades are shuffled once, by customer and day, so one very active customer is
+    spread over many tasks.  ``merged_sessions`` joins what goes on past midnight.
     """
-    from portfolake.functions.columns import execution_wall_clock
-
-    gap = gap_minutes * 60_000_000
-    amount = F.when(
-        (F.col("direction") == "BUY") | (F.col("direction") == "SELL"),
-        F.col("execution_size") * F.col("execution_price"),
-    ).otherwise(F.lit(0))
-    t = (
-        trades.filter(well_formed_execution_time())
-        .withColumn("ts", execution_wall_clock())
-        .filter(F.col("ts").isNotNull())
-        .withColumn("day", F.to_date("ts"))
-        .withColumn("_amount", amount)
-    )
-    w_day = Window.partitionBy("customer_id", "day").orderBy("ts")
-    t = t.withColumn("_prev", F.lag("ts").over(w_day))
-    w_cust = Window.partitionBy("customer_id").orderBy("day")
-    days = t.groupBy("customer_id", "day").agg(F.max("ts").alias("_last"))
-    days = days.withColumn("_prev_last", F.lag("_last").over(w_cust))
-    t = t.join(days.select("customer_id", "day", "_prev_last"), ["customer_id", "day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    starts = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("ts")) > gap)
-    t = t.withColumn("_start", F.when(starts, F.col("ts")))
-    t = t.withColumn(
-        "_start_in_day", F.max("_start").over(w_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counts = (F.col("direction") == "BUY") | (F.col("direction") == "SELL")
+    # Size and price travel apart, as their product takes more room than both.
+    timed = trades.filter(well_formed_execution_time()).select(
+        "customer_id",
+        execution_wall_clock().alias("ts"),
+        F.when(counts, F.col("execution_size")).otherwise(F.lit(0)).alias("_size"),
+        F.when(counts, F.col("execution_price")).otherwise(F.lit(0)).alias("_price"),
     )
-    day_starts = t.groupBy("customer_id", "day").agg(F.max("_start").alias("_day_start"))
-    day_starts = day_starts.withColumn(
-        "_carried", F.max("_day_start").over(w_cust.rowsBetween(Window.unboundedPreceding, -1))
+    t = timed.filter(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    by_time = Window.partitionBy("customer_id", "day").orderBy("ts")
+    since_last = F.timestamp_diff("MICROSECOND", F.lag("ts").over(by_time), F.col("ts"))
+    opens = since_last.isNull() | (since_last > gap_minutes * 60_000_000)
+    t = t.withColumn("_opened", F.when(opens, F.col("ts")))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        t.withColumn("_opened", F.max("_opened").over(so_far))
+        .groupBy("customer_id", "day", "_opened")
+        .agg(
+            F.max("ts").alias("session_end"),
+            F.count(F.lit(1)).alias("n_trades"),
+            F.sum(F.col("_size") * F.col("_price")).cast(AMOUNT_SUM).alias("turnover"),
+        )
+        .select(
+            "customer_id",
+            F.col("_opened").cast("timestamp").alias("session_start"),
+            F.col("session_end").cast("timestamp").alias("session_end"),
+            "n_trades",
+            "turnover",
+        )
     )
-    t = t.join(day_starts.select("customer_id", "day", "_carried"), ["customer_id", "day"])
-    t = t.withColumn("session_start", F.coalesce(F.col("_start_in_day"), F.col("_carried")))
-    return t.groupBy("customer_id", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("n_trades"),
-        F.sum("_amount").cast(AMOUNT_SUM).alias("turnover"),
-    ).select(
-        "customer_id",
-        F.col("session_start").cast("timestamp").alias("session_start"),
-        F.col("session_end").cast("timestamp").alias("session_end"),
-        "n_trades",
-        "turnover",
+
+
+def merged_sessions(parts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Joins sessions of one customer that overlap or lie at most ``gap_minutes`` apart.
+
+    Within a session no two neighbouring trades are further apart than that, so a
+    trade that falls into it belongs to it, whichever part it comes from.
+    """
+    by_start = Window.partitionBy("customer_id").orderBy("session_start")
+    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.timestamp_diff("MICROSECOND", F.max("session_end").over(before), F.col("session_start"))
+    opens = gap.isNull() | (gap > gap_minutes * 60_000_000)
+    marked = parts.withColumn("opened", F.when(opens, F.col("session_start")))
+    return (
+        marked.withColumn("opened", F.max("opened").over(so_far))
+        .groupBy("customer_id", F.col("opened").alias("session_start"))
+        .agg(
+            F.max("session_end").alias("session_end"),
+            F.sum("n_trades").alias("n_trades"),
+            amount_sum(F.col("turnover")).alias("turnover"),
+        )
     )
 
 
+def customer_sessions(trades: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Runs of a customer's trades with at most ``gap_minutes`` between neighbours, across midnight too."""
+    return merged_sessions(sessions_within_days(trades, gap_minutes), gap_minutes)
+
+
 def time_weighted_return(trades: DataFrame, prices: DataFrame) -> DataFrame:
     """Monthly time-weighted return per customer.
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,12 +32,11 @@ from portfolake.functions.columns import (
     well_formed_execution_time,
 )
 from portfolake.plans.portfolio import trade_totals
-from portfolake.plans.timeseries import customer_sessions
+from portfolake.plans.timeseries import merged_sessions, sessions_within_days
 from portfolake.schemas import AMOUNT_SUM, PRICES, QTY_SUM, TableSpec
 from portfolake.sources.store import REPLACING, TableStore
 
 LATE_WINDOW_HOURS = 48
-SESSION_GAP_MINUTES = 30
 #: Parts that may pile up before they are folded into one.
 MOST_PARTS = 100
 
@@ -130,29 +129,6 @@ VOLUME_WINDOWS = RunningResult(
 )
 
 
-def merged_sessions(parts: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Joins sessions of one customer that overlap or lie at most ``gap_minutes`` apart.
-
-    Within a session no two neighbouring trades are further apart than that, so a
-    trade that falls into it belongs to it, whichever part it comes from.
-    """
-    by_start = Window.partitionBy("customer_id").orderBy("session_start")
-    before = by_start.rowsBetween(Window.unboundedPreceding, -1)
-    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.timestamp_diff("MICROSECOND", F.max("session_end").over(before), F.col("session_start"))
-    opens = gap.isNull() | (gap > gap_minutes * 60_000_000)
-    marked = parts.withColumn("opened", F.when(opens, F.col("session_start")))
-    return (
-        marked.withColumn("opened", F.max("opened").over(so_far))
-        .groupBy("customer_id", F.col("opened").alias("session_start"))
-        .agg(
-            F.max("session_end").alias("session_end"),
-            F.sum("n_trades").alias("n_trades"),
-            amount_sum(F.col("turnover")).alias("turnover"),
-        )
-    )
-
-
 CUSTOMER_SESSIONS = RunningResult(
     _parts(
         "customer_sessions",
@@ -160,7 +136,7 @@ CUSTOMER_SESSIONS = RunningResult(
         {"session_end": T.TimestampType(), "n_trades": T.LongType(), "turnover": AMOUNT_SUM},
     ),
     "trades",
-    lambda trades: customer_sessions(trades, SESSION_GAP_MINUTES),
+    sessions_within_days,
     merged_sessions,
 )
 

@@ -8,7 +8,7 @@ import datetime as dt
 import random
 from decimal import Decimal as D
 
-from portfolake.plans.timeseries import customer_sessions
+from portfolake.plans.timeseries import customer_sessions, sessions_within_days
 
 SCHEMA = (
     "customer_id bigint, execution_time string, direction string, execution_size decimal(18,6), "
@@ -60,3 +60,9 @@ def test_sessions_match_brute_force(spark):
     assert got == expected
     crossing = [k for k, v in expected.items() if v[0].date() != k[1].date()]
     assert crossing, "the made-up trades should contain sessions across midnight"
+
+
+def test_trades_are_shuffled_once(spark):
+    trades = spark.createDataFrame(made_up(), SCHEMA)
+    plan = sessions_within_days(trades)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
