@@ -42,6 +42,31 @@ def _excludes_zero(weights: np.ndarray, years: np.ndarray, low: float, high: flo
     return gains @ at_low > losses @ at_high or gains @ at_high < losses @ at_low
 
 
+def _only_root(weights: np.ndarray, years: np.ndarray, a: float, b: float) -> float:
+    """The root between ``a`` and ``b`` of a sum that only rises or only falls there and changes its sign.
+
+    Newton's steps are taken as long as they stay between the ends, which close in on the root.
+    """
+    slopes = weights * years
+    at_a = weights @ np.exp(a * years)
+    if at_a == 0:
+        return a
+    s = (a + b) / 2
+    while abs(b - a) >= CLOSE:
+        terms = np.exp(s * years)
+        value, slope = weights @ terms, slopes @ terms
+        if value == 0:
+            return s
+        a, b = (s, b) if (value > 0) == (at_a > 0) else (a, s)
+        following = s - value / slope if slope else a
+        if not min(a, b) < following < max(a, b):
+            following = (a + b) / 2
+        if abs(following - s) < CLOSE / 2:
+            return following
+        s = following
+    return s
+
+
 def _first_root(weights: np.ndarray, years: np.ndarray, start: float, end: float) -> float | None:
     """The root nearest to ``start`` on the way to ``end``."""
     open_parts = [(start, end)]
@@ -55,10 +80,8 @@ def _first_root(weights: np.ndarray, years: np.ndarray, start: float, end: float
         middle = (a + b) / 2
         if _excludes_zero(weights * years, years, low, high):
             # The sum only rises or only falls here, so its ends tell whether there is a root.
-            left, centre, right = (weights @ np.exp(s * years) for s in (a, middle, b))
-            if left * right > 0:
-                continue
-            open_parts.append((a, middle) if left * centre <= 0 else (middle, b))
+            if (weights @ np.exp(a * years)) * (weights @ np.exp(b * years)) <= 0:
+                return _only_root(weights, years, a, b)
         else:
             open_parts += [(middle, b), (a, middle)]
     return None

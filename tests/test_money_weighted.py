@@ -43,6 +43,14 @@ def test_rates_balance_random_flows():
             assert np.power(1 + found, days / 365) @ flows == pytest.approx(0, abs=1e-5)
 
 
+def test_a_rate_takes_few_looks_at_the_flows(monkeypatch):
+    looks = []
+    exp = np.exp
+    monkeypatch.setattr(np, "exp", lambda x: looks.append(1) or exp(x))
+    assert rate((900, 0), (-300, 40), (-250, 130), (120, 200), (-400, 300)) is not None
+    assert len(looks) < 60
+
+
 def test_small_tables(spark):
     """Trades made up for the test: an oversold pair, a late trade, an unreadable time and an unpriced instrument."""
     day = "{} 10:00:00.000000".format
