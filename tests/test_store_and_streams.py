@@ -51,6 +51,28 @@ def test_landing_by_landing_equals_full_load(spark, small):
     assert rows(store.read("trades")) == full
 
 
+def test_a_large_landing_is_written_by_several_tasks(spark):
+    """Trades are made up for the test."""
+    store = fresh_store(spark)
+    store.create_missing()
+    instruments = spark.sql("SELECT 5L instrument_id, '' sector_name, '' country_name, '' index_name, '' instrument_type, 'a' source_file, 1L line_no")
+    ingest.load_instruments(store, instruments)
+    landed = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id customer_id", "'' execution_time", "'BUY' direction", "CAST(1 AS decimal(18,6)) execution_size",
+        "CAST(1 AS decimal(18,6)) execution_price", "5L instrument_id", "'f' source_file", "id line_no",
+        "TIMESTAMP_NTZ '2020-01-02 23:00:00' landed_at",
+    )
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "10000")
+    try:
+        ingest.load_trades_incremental(store, landed)
+    finally:
+        spark.conf.set(size, before)
+    assert store.read("trades").count() == 20_000
+    assert len(store.read("trades").inputFiles()) > 1
+
+
 def test_restarted_load_does_not_list_the_table_for_every_landing(spark, small, monkeypatch, tmp_path):
     landed_at = [dt.datetime(2020, 6, 20, 23) + dt.timedelta(days=k) for k in range(30)]
     trades = [(k, "2020-06-01 10:00:00.000000", "BUY", D(1), D(1), 7, f"f{k}", 2, t) for k, t in enumerate(landed_at)]
